@@ -17,14 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewline.operators import cube as cube_ops
+from brewline.operators import fetch_log, run_log
 from brewline.operators.curation import parsed_silver
 from brewline.plans import jobs
 from brewline.session import pin_utc, table_path, workspace
 from brewline.sources import tables
-from brewline.schemas import PAYLOAD_FIELDS
+from brewline.schemas import FETCH_LOG_SCHEMA, PAYLOAD_FIELDS, RUN_LOG_SCHEMA
 
 UTC = dt.timezone.utc
 
+# Sampling grid of the metric series: samples every hour over the day before.
+SERIES_AS_OF = dt.datetime(2026, 3, 31, tzinfo=UTC)
+SERIES_STEP = dt.timedelta(hours=1)
+SERIES_LOOKBACK = dt.timedelta(hours=24)
+
 # Cut-off between "before" and "after" in reports comparing two points in time.
 DEFAULT_CUT = dt.datetime(2026, 2, 15, tzinfo=UTC)
 
@@ -123,3 +129,91 @@ def preview_gold(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
 def preview_silver(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Any ``n`` silver rows, for a quick look."""
     return silver(spark, data_dir).select(*PAYLOAD_FIELDS, "ts_ingestion").limit(n)
+
+
+# ---------------------------------------------------------------- producer metrics
+
+
+def fetch_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The producer's fetch log."""
+    pin_utc(spark)
+    return spark.read.schema(FETCH_LOG_SCHEMA).parquet(table_path(data_dir, "fetch_attempts"))
+
+
+def ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source: messages sent, non-empty pages, empty responses."""
+    return fetch_log.ingest_counters(fetch_attempts(spark, data_dir))
+
+
+def ingest_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source: the latest non-empty page and when it was fetched."""
+    return fetch_log.ingest_progress(fetch_attempts(spark, data_dir))
+
+
+def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source: count and total of fetch and publish durations."""
+    return fetch_log.ingest_latency(fetch_attempts(spark, data_dir))
+
+
+def sent_series(spark: SparkSession, data_dir: str, as_of=SERIES_AS_OF, step=SERIES_STEP, lookback=SERIES_LOOKBACK) -> DataFrame:
+    """Cumulative messages sent per source on an hourly grid."""
+    return fetch_log.sent_series(fetch_attempts(spark, data_dir), as_of, step, lookback)
+
+
+def fetch_error_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of failed fetches per source and UTC hour."""
+    return fetch_log.fetch_error_rate_hourly(fetch_attempts(spark, data_dir))
+
+
+def fetch_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page visits with failed attempts and whether they recovered."""
+    return fetch_log.fetch_retry_report(fetch_attempts(spark, data_dir))
+
+
+def empty_poll_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive empty responses per source."""
+    return fetch_log.empty_poll_streaks(fetch_attempts(spark, data_dir))
+
+
+def producer_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Producer restarts and the pages each re-sent."""
+    return fetch_log.producer_restarts(fetch_attempts(spark, data_dir))
+
+
+def approx_fetch_ms_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate fetch-time percentiles per source."""
+    return fetch_log.fetch_ms_quantiles(fetch_attempts(spark, data_dir))
+
+
+# ---------------------------------------------------------------- scheduler metrics
+
+
+def stage_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduler's run log."""
+    pin_utc(spark)
+    return spark.read.schema(RUN_LOG_SCHEMA).parquet(table_path(data_dir, "stage_runs"))
+
+
+def stage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stage and status: tries, durations and rows written."""
+    return run_log.stage_summary(stage_runs(spark, data_dir))
+
+
+def run_final_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: final stage statuses and the run's outcome."""
+    return run_log.run_final_status(stage_runs(spark, data_dir))
+
+
+def daily_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and stage: tries by status and median ok duration."""
+    return run_log.daily_run_health(stage_runs(spark, data_dir))
+
+
+def failure_series(spark: SparkSession, data_dir: str, as_of=SERIES_AS_OF, step=SERIES_STEP, lookback=SERIES_LOOKBACK) -> DataFrame:
+    """Cumulative failed runs on an hourly grid."""
+    return run_log.failure_series(stage_runs(spark, data_dir), as_of, step, lookback)
+
+
+def approx_stage_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate duration percentiles of successful tries per stage."""
+    return run_log.stage_duration_quantiles(stage_runs(spark, data_dir))
