@@ -77,3 +77,32 @@ def with_last_seen(df: DataFrame, keys: list[str], order: list[str], value: Colu
     d = d.join(carry, on=_join_keys(keys), how="left")
     d = d.withColumn(name, F.coalesce(F.col("_seq_within"), F.col("_seq_carry")))
     return d.drop("_seq_val", "_seq_within", "_seq_carry", _B)
+
+
+def with_next(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    cols: list[str],
+    bucket: Column,
+    prefix: str = "next_",
+) -> DataFrame:
+    """Add ``next_<col>``: the value of ``col`` on the following row of the same key.
+
+    The mirror of ``with_previous``: the last row of a bucket takes the first
+    row of the next non-empty bucket of its key. The last row of a key gets NULLs.
+    """
+    d = df.withColumn(_B, bucket)
+    w = Window.partitionBy(*keys, _B).orderBy(*[F.col(c).desc() for c in order])
+    d = d.withColumn("_seq_rn", F.row_number().over(w))
+    wa = Window.partitionBy(*keys, _B).orderBy(*order)
+    for c in cols:
+        d = d.withColumn(prefix + c, F.lead(c).over(wa))
+    order_key = F.struct(*order)
+    first = d.groupBy(*keys, _B).agg(F.min_by(F.struct(*cols), order_key).alias("_seq_first"))
+    wb = Window.partitionBy(*keys).orderBy(_B)
+    carry = first.select(*keys, _B, F.lead("_seq_first").over(wb).alias("_seq_carry"))
+    d = d.join(carry, on=_join_keys(keys), how="left")
+    last = F.col("_seq_rn") == 1
+    d = d.withColumns({prefix + c: F.when(last, F.col("_seq_carry")[c]).otherwise(F.col(prefix + c)) for c in cols})
+    return d.drop("_seq_rn", "_seq_carry", _B)

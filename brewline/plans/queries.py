@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewline.operators import cube as cube_ops
-from brewline.operators import fetch_log, run_log
+from brewline.operators import fetch_log, listings, quality, reports, run_log
 from brewline.operators.curation import parsed_silver
 from brewline.plans import jobs
 from brewline.session import pin_utc, table_path, workspace
@@ -217,3 +217,142 @@ def failure_series(spark: SparkSession, data_dir: str, as_of=SERIES_AS_OF, step=
 def approx_stage_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate duration percentiles of successful tries per stage."""
     return run_log.stage_duration_quantiles(stage_runs(spark, data_dir))
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows per quality outcome; written next to the silver load it describes."""
+    paths = jobs.LakePaths(workspace(spark, "quality_report"))
+    report = quality.quality_report(bronze(spark, data_dir))
+    report.write.mode("overwrite").parquet(paths.quality)
+    return spark.read.schema("outcome string, rows bigint").parquet(paths.quality)
+
+
+def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows that cannot enter silver, written to their own table."""
+    path = workspace(spark, "quarantine") + "/quarantine"
+    quality.quarantine(bronze(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.schema("json_str string, ts_ingestion timestamp, reason string").parquet(path)
+
+
+def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-level payload keys and their JSON types, to catch schema drift."""
+    return quality.payload_field_profile(bronze(spark, data_dir))
+
+
+def invalid_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state: silver rows with missing, unparseable or out-of-range coordinates."""
+    return quality.coordinate_problems(silver(spark, data_dir))
+
+
+def null_rate_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per payload field: share of NULL or blank silver values."""
+    return quality.null_rate_by_field(silver(spark, data_dir))
+
+
+def state_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw state spellings differing only by case or white space."""
+    return quality.state_spelling_variants(silver(spark, data_dir))
+
+
+def bronze_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct bronze rows with their copy counts."""
+    return quality.bronze_distinct(bronze(spark, data_dir))
+
+
+def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: exact repeats and payloads delivered before."""
+    return quality.redelivery_report(bronze(spark, data_dir))
+
+
+def daily_ingest_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: bronze rows, silver rows and distinct listings."""
+    return quality.daily_ingest_volume(bronze(spark, data_dir))
+
+
+# ---------------------------------------------------------------- listings
+
+
+def dedupe_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest delivery of each listing id."""
+    return listings.dedupe_latest(silver(spark, data_dir))
+
+
+def deduped_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-by-state cube over latest deliveries."""
+    return listings.deduped_cube(silver(spark, data_dir))
+
+
+def distinct_listing_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-by-state cube of distinct ids and deliveries."""
+    return listings.distinct_listing_cube(silver(spark, data_dir))
+
+
+def first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per id: first and last delivery, counts of deliveries, versions and states."""
+    return listings.first_last_seen(silver(spark, data_dir))
+
+
+def new_listings_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings first seen per day with a running total."""
+    return listings.new_listings_daily(silver(spark, data_dir))
+
+
+def listing_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity intervals of each listing's payload versions."""
+    return listings.listing_history_scd2(silver(spark, data_dir))
+
+
+def listing_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field-level changes between consecutive versions of each listing."""
+    return listings.listing_change_log(silver(spark, data_dir))
+
+
+def type_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each brewery type within each state."""
+    return reports.type_share_by_state(silver(spark, data_dir))
+
+
+def cube_delta_between_loads(spark: SparkSession, data_dir: str, cut=DEFAULT_CUT) -> DataFrame:
+    """How the cube changed between silver up to ``cut`` and all of silver."""
+    return reports.cube_delta(silver(spark, data_dir), cut)
+
+
+def approx_distinct_ids_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct listing ids per state."""
+    return reports.approx_distinct_ids_by_state(silver(spark, data_dir))
+
+
+def approx_heavy_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """States holding at least 5% of silver rows."""
+    return reports.heavy_states(silver(spark, data_dir))
+
+
+# ---------------------------------------------------------------- standardized listings
+
+
+def standardize_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed payloads cleaned of spacing, case, phone and coordinate noise."""
+    return reports.standardize_listings(bronze(spark, data_dir))
+
+
+def standardized_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold cube over standardized type and state."""
+    return reports.standardized_cube(standardize_listings(spark, data_dir))
+
+
+def state_type_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per standardized state, one count column per standardized type."""
+    return reports.state_type_pivot(standardize_listings(spark, data_dir))
+
+
+def geo_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings per one-degree latitude-longitude cell."""
+    return reports.geo_grid_counts(standardize_listings(spark, data_dir))
+
+
+def top_cities_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top three cities by distinct listings in each state."""
+    return reports.top_cities_by_state(listings.dedupe_latest(silver(spark, data_dir)))
