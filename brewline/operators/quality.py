@@ -22,7 +22,7 @@ from brewline.schemas import PAYLOAD_FIELDS
 SILVER_ROWS_SQL = """
 WITH obj AS (
   SELECT json_str, ts_ingestion,
-         CASE WHEN json_valid(json_str) AND json_type(json_str) = 'OBJECT' THEN json_str END AS j
+         CASE WHEN json_valid(json_str) THEN CASE WHEN json_type(json_str) = 'OBJECT' THEN json_str END END AS j
   FROM listing_envelopes)
 SELECT json_extract_string(j, '$.id') AS id, json_extract_string(j, '$.name') AS name,
        json_extract_string(j, '$.brewery_type') AS brewery_type, json_extract_string(j, '$.street') AS street,
@@ -49,7 +49,8 @@ def quality_report(bronze: DataFrame) -> DataFrame:
 QUALITY_REPORT_SQL = """
 SELECT outcome, CAST(count(*) AS BIGINT) AS rows FROM (
   SELECT CASE WHEN json_str IS NULL OR trim(json_str, ' \t\n\r') = '' THEN 'empty'
-              WHEN NOT coalesce(json_valid(json_str) AND json_type(json_str) = 'OBJECT', false) THEN 'malformed'
+              WHEN NOT coalesce(json_valid(json_str), false) THEN 'malformed'
+              WHEN json_type(json_str) <> 'OBJECT' THEN 'malformed'
               WHEN json_extract_string(json_str, '$.state') IS NULL THEN 'missing_state'
               ELSE 'kept' END AS outcome
   FROM listing_envelopes) GROUP BY outcome

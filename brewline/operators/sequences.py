@@ -29,8 +29,14 @@ def day_bucket(ts: str | Column) -> Column:
     return F.floor(F.unix_micros(c) / F.lit(86_400_000_000))
 
 
-def _join_keys(keys):
-    return list(keys) + [_B]
+def _attach(d: DataFrame, carry: DataFrame, keys) -> DataFrame:
+    """Left-join the per-bucket carry onto the rows, matching NULL keys too."""
+    renamed = carry.select(*[F.col(k).alias("_seq_k_" + k) for k in keys], F.col(_B).alias("_seq_kb"), "_seq_carry")
+    cond = F.col(_B) == F.col("_seq_kb")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col("_seq_k_" + k))
+    out = d.join(renamed, cond, "left")
+    return out.drop("_seq_kb", *["_seq_k_" + k for k in keys])
 
 
 def with_previous(
@@ -55,7 +61,7 @@ def with_previous(
     last = d.groupBy(*keys, _B).agg(F.max_by(F.struct(*cols), order_key).alias("_seq_last"))
     wb = Window.partitionBy(*keys).orderBy(_B)
     carry = last.select(*keys, _B, F.lag("_seq_last").over(wb).alias("_seq_carry"))
-    d = d.join(carry, on=_join_keys(keys), how="left")
+    d = _attach(d, carry, keys)
     first = F.col("_seq_rn") == 1
     d = d.withColumns({prefix + c: F.when(first, F.col("_seq_carry")[c]).otherwise(F.col(prefix + c)) for c in cols})
     return d.drop("_seq_rn", "_seq_carry", _B)
@@ -74,7 +80,7 @@ def with_last_seen(df: DataFrame, keys: list[str], order: list[str], value: Colu
     last = d.groupBy(*keys, _B).agg(F.max_by("_seq_val", order_key).alias("_seq_blast"))
     wb = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     carry = last.select(*keys, _B, F.last("_seq_blast", ignorenulls=True).over(wb).alias("_seq_carry"))
-    d = d.join(carry, on=_join_keys(keys), how="left")
+    d = _attach(d, carry, keys)
     d = d.withColumn(name, F.coalesce(F.col("_seq_within"), F.col("_seq_carry")))
     return d.drop("_seq_val", "_seq_within", "_seq_carry", _B)
 
@@ -102,7 +108,7 @@ def with_next(
     first = d.groupBy(*keys, _B).agg(F.min_by(F.struct(*cols), order_key).alias("_seq_first"))
     wb = Window.partitionBy(*keys).orderBy(_B)
     carry = first.select(*keys, _B, F.lead("_seq_first").over(wb).alias("_seq_carry"))
-    d = d.join(carry, on=_join_keys(keys), how="left")
+    d = _attach(d, carry, keys)
     last = F.col("_seq_rn") == 1
     d = d.withColumns({prefix + c: F.when(last, F.col("_seq_carry")[c]).otherwise(F.col(prefix + c)) for c in cols})
     return d.drop("_seq_rn", "_seq_carry", _B)

@@ -12,17 +12,21 @@ keyword arguments with the values a daily report would use.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewline.operators import cube as cube_ops
-from brewline.operators import fetch_log, listings, quality, reports, run_log
+from brewline.functions.payload import parse_payload
+from brewline.operators import fetch_log, listings, quality, reports, run_log, snapshots, topic
 from brewline.operators.curation import parsed_silver
 from brewline.plans import jobs
 from brewline.session import pin_utc, table_path, workspace
 from brewline.sources import tables
-from brewline.schemas import FETCH_LOG_SCHEMA, PAYLOAD_FIELDS, RUN_LOG_SCHEMA
+from brewline.schemas import FETCH_LOG_SCHEMA, MESSAGE_SCHEMA, PAGE_RESPONSE_SCHEMA, PAYLOAD_FIELDS, RUN_LOG_SCHEMA
+
+log = logging.getLogger("brewline")
 
 UTC = dt.timezone.utc
 
@@ -356,3 +360,85 @@ def geo_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_cities_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top three cities by distinct listings in each state."""
     return reports.top_cities_by_state(listings.dedupe_latest(silver(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- topic
+
+
+def listing_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic records of the listing feed, shaped like Kafka source rows."""
+    pin_utc(spark)
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(data_dir, "listing_messages"))
+
+
+def message_decode_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partition: messages that cannot be landed as text."""
+    return topic.message_decode_failures(listing_messages(spark, data_dir))
+
+
+def key_value_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages whose key differs from their payload id."""
+    return topic.key_value_mismatch(listing_messages(spark, data_dir))
+
+
+def topic_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compacted view of the topic: latest record per key."""
+    return topic.topic_latest_per_key(listing_messages(spark, data_dir))
+
+
+def topic_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partition: offsets, gaps and time span."""
+    return topic.topic_offset_ranges(listing_messages(spark, data_dir))
+
+
+def topic_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages re-sent by the producer shortly after an identical one."""
+    return topic.topic_resends(listing_messages(spark, data_dir))
+
+
+# ---------------------------------------------------------------- snapshots
+
+
+def page_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HTTP transcript of paged directory snapshots."""
+    pin_utc(spark)
+    return spark.read.schema(PAGE_RESPONSE_SCHEMA).parquet(table_path(data_dir, "page_responses"))
+
+
+def snapshot_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land complete snapshots as bronze envelopes (JSON Lines) and return their records.
+
+    Incomplete snapshots land nothing and are reported in the log.
+    """
+    responses = page_responses(spark, data_dir)
+    missing = [r["snapshot_id"] for r in snapshots.incomplete_snapshots(responses).select("snapshot_id").collect()]
+    if missing:
+        log.warning("snapshots never completed, not landed: %s", missing)
+    records = snapshots.snapshot_records(responses)
+    path = workspace(spark, "snapshot_bronze") + "/bronze"
+    records.write.mode("append").option("timestampFormat", tables.JSONL_TIMESTAMP_FORMAT).json(path)
+    schema = "snapshot_id bigint, page bigint, pos int, id string, json_str string, ts_ingestion timestamp"
+    return spark.read.schema(schema).option("timestampFormat", tables.JSONL_TIMESTAMP_READ_FORMAT).json(path)
+
+
+def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot: pages, records, failures and completeness."""
+    return snapshots.snapshot_completeness(page_responses(spark, data_dir))
+
+
+def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes between consecutive complete snapshots."""
+    return snapshots.snapshot_diff(page_responses(spark, data_dir))
+
+
+def missed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot listings never delivered through the topic."""
+    msgs = topic.decoded(listing_messages(spark, data_dir)).where(F.col("is_object"))
+    ids = msgs.select(parse_payload("text", "id string").getField("id").alias("id")).where(F.col("id").isNotNull())
+    return snapshots.missed_listings(page_responses(spark, data_dir), ids)
+
+
+def vanished_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered listings that the latest complete snapshot no longer has."""
+    latest = listings.latest_per_id(silver(spark, data_dir))
+    return snapshots.vanished_listings(page_responses(spark, data_dir), latest)
