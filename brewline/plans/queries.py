@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from brewline.operators import cube as cube_ops
 from brewline.functions.payload import parse_payload
 from brewline.operators import fetch_log, listings, quality, reports, run_log, snapshots, topic
-from brewline.operators.curation import parsed_silver
+from brewline.operators.curation import parsed_silver, silver_rows
 from brewline.plans import jobs
 from brewline.session import pin_utc, table_path, workspace
-from brewline.sources import tables
+from brewline.plans import upserts
+from brewline.sources import layouts, tables
 from brewline.schemas import FETCH_LOG_SCHEMA, MESSAGE_SCHEMA, PAGE_RESPONSE_SCHEMA, PAYLOAD_FIELDS, RUN_LOG_SCHEMA
 
 log = logging.getLogger("brewline")
@@ -442,3 +443,34 @@ def vanished_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered listings that the latest complete snapshot no longer has."""
     latest = listings.latest_per_id(silver(spark, data_dir))
     return snapshots.vanished_listings(page_responses(spark, data_dir), latest)
+
+
+# ---------------------------------------------------------------- layouts
+
+
+def bronze_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze laid out by ingestion date and hourly load, read back."""
+    path = workspace(spark, "bronze_by_load") + "/bronze"
+    layouts.write_bronze_by_load(bronze(spark, data_dir), path)
+    return layouts.read_bronze_by_load(spark, path)
+
+
+def silver_by_location_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver laid out by state and brewery type, read back with the silver schema."""
+    path = workspace(spark, "silver_by_state_type") + "/silver"
+    rows = silver_rows(bronze(spark, data_dir), dt.datetime.now(UTC))
+    layouts.write_silver_by_location_category(rows, path)
+    return layouts.read_silver_by_location_category(spark, path)
+
+
+def bronze_to_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze appended as JSON Lines with microsecond stamps, read back."""
+    path = workspace(spark, "bronze_jsonl") + "/bronze"
+    layouts.append_jsonl(bronze(spark, data_dir), path)
+    return layouts.read_jsonl_text_stamps(spark, path)
+
+
+def current_listings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current-state table of listings, merged from one daily batch at a time."""
+    path = workspace(spark, "current_listings")
+    return upserts.upsert_daily(spark, silver(spark, data_dir), path)
