@@ -22,10 +22,11 @@ from brewline.functions.payload import parse_payload
 from brewline.operators import fetch_log, listings, quality, reports, run_log, snapshots, topic
 from brewline.operators.curation import parsed_silver, silver_rows
 from brewline.plans import jobs
-from brewline.session import pin_utc, table_path, workspace
+from brewline.session import pin_utc, stream_path, table_path, workspace
 from brewline.plans import upserts
 from brewline.sources import layouts, tables
-from brewline.schemas import FETCH_LOG_SCHEMA, MESSAGE_SCHEMA, PAGE_RESPONSE_SCHEMA, PAYLOAD_FIELDS, RUN_LOG_SCHEMA
+from brewline.streaming import jobs as streams
+from brewline.schemas import ENVELOPE_SCHEMA, FETCH_LOG_SCHEMA, MESSAGE_SCHEMA, PAGE_RESPONSE_SCHEMA, PAYLOAD_FIELDS, RUN_LOG_SCHEMA
 
 log = logging.getLogger("brewline")
 
@@ -474,3 +475,82 @@ def current_listings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current-state table of listings, merged from one daily batch at a time."""
     path = workspace(spark, "current_listings")
     return upserts.upsert_daily(spark, silver(spark, data_dir), path)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.read_stream(spark, stream_path(data_dir, "listing_envelopes"), ENVELOPE_SCHEMA)
+
+
+def curate_stream(spark: SparkSession, data_dir: str, dedupe_within: str | None = None) -> DataFrame:
+    """Bronze streamed into silver (state-partitioned file sink), read back."""
+    root = workspace(spark, "curate_stream")
+    streams.run(streams.curate_stream(_bronze_stream(spark, data_dir), f"{root}/silver", f"{root}/checkpoint", dedupe_within))
+    return tables.read_silver(spark, f"{root}/silver")
+
+
+def curate_stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze streamed into silver, dropping identical redeliveries within a day."""
+    return curate_stream(spark, data_dir, dedupe_within="1 day")
+
+
+def topic_to_bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic records landed continuously as bronze envelopes, read back."""
+    root = workspace(spark, "topic_to_bronze")
+    msgs = streams.read_stream(spark, stream_path(data_dir, "listing_messages"), MESSAGE_SCHEMA)
+    streams.run(streams.topic_to_bronze(msgs, f"{root}/bronze", f"{root}/checkpoint"))
+    return streams.read_landed_bronze(spark, f"{root}/bronze")
+
+
+def stream_cube_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cube kept current from the bronze stream."""
+    root = workspace(spark, "stream_cube")
+    streams.run(streams.cube_counts_stream(_bronze_stream(spark, data_dir), f"{root}/gold", f"{root}/checkpoint"))
+    return spark.read.schema("brewery_type string, state string, gid bigint, brewery_count bigint").parquet(f"{root}/gold")
+
+
+def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running quality outcome counts over the bronze stream."""
+    root = workspace(spark, "stream_quality")
+    streams.run(streams.quality_counts_stream(_bronze_stream(spark, data_dir), f"{root}/counts", f"{root}/checkpoint"))
+    return spark.read.schema("outcome string, rows bigint").parquet(f"{root}/counts")
+
+
+def stream_latest_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed table of each listing's latest delivery, upserted per micro-batch."""
+    root = workspace(spark, "stream_latest")
+    streams.run(streams.latest_per_id_stream(_bronze_stream(spark, data_dir), f"{root}/table", f"{root}/checkpoint"))
+    return streams.read_changelog(spark, f"{root}/table", streams.LATEST_SCHEMA, ["id"])
+
+
+def stream_sent_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source and minute: messages sent and fetch outcomes, from the fetch-log stream."""
+    root = workspace(spark, "stream_sent")
+    log_stream = streams.read_stream(spark, stream_path(data_dir, "fetch_attempts"), FETCH_LOG_SCHEMA)
+    streams.run(streams.sent_windows_stream(log_stream, f"{root}/table", f"{root}/checkpoint"))
+    return streams.read_changelog(spark, f"{root}/table", streams.SENT_WINDOW_SCHEMA, ["source", "window_start"])
+
+
+def stream_stage_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed stage tries per stage and hour, from the run-log stream."""
+    root = workspace(spark, "stream_failures")
+    runs = streams.read_stream(spark, stream_path(data_dir, "stage_runs"), RUN_LOG_SCHEMA)
+    streams.run(streams.stage_failures_stream(runs, f"{root}/table", f"{root}/checkpoint"))
+    return streams.read_changelog(spark, f"{root}/table", streams.STAGE_FAILURE_SCHEMA, ["stage", "hour_start"])
+
+
+def stream_topic_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message stream without producer re-sends."""
+    root = workspace(spark, "stream_topic_dedupe")
+    msgs = streams.read_stream(spark, stream_path(data_dir, "listing_messages"), MESSAGE_SCHEMA)
+    streams.run(streams.topic_dedupe_stream(msgs, f"{root}/kept", f"{root}/checkpoint"))
+    return spark.read.schema(streams.KEPT_SCHEMA).parquet(f"{root}/kept")
+
+
+def stream_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing id once, at its first delivery, from the bronze stream."""
+    root = workspace(spark, "stream_new")
+    streams.run(streams.new_listings_stream(_bronze_stream(spark, data_dir), f"{root}/new", f"{root}/checkpoint"))
+    return spark.read.schema(streams.NEW_LISTING_SCHEMA).parquet(f"{root}/new")

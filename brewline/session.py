@@ -58,3 +58,13 @@ def workspace(spark: SparkSession, name: str) -> str:
 def table_path(data_dir: str, table: str) -> str:
     """Location of a named input table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"
+
+
+def stream_path(data_dir: str, table: str) -> str:
+    """Path for a file stream over one input table.
+
+    A file stream source reads a folder or a glob. Landed tables are folders
+    of immutable files; a table stored as a single file is matched by a glob
+    whose last character class names exactly that file.
+    """
+    return f"{data_dir.rstrip('/')}/{table}.parque[t]"
