@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from brewline.operators import cube as cube_ops
 from brewline.functions.payload import parse_payload
-from brewline.operators import fetch_log, listings, quality, reports, run_log, snapshots, topic
+from brewline.operators import fetch_log, listings, matching, quality, reports, run_log, snapshots, topic
 from brewline.operators.curation import parsed_silver, silver_rows
 from brewline.plans import jobs
 from brewline.session import pin_utc, stream_path, table_path, workspace
 from brewline.plans import upserts
-from brewline.sources import layouts, tables
+from brewline.sources import layouts, tables, topics
 from brewline.streaming import jobs as streams
 from brewline.schemas import ENVELOPE_SCHEMA, FETCH_LOG_SCHEMA, MESSAGE_SCHEMA, PAGE_RESPONSE_SCHEMA, PAYLOAD_FIELDS, RUN_LOG_SCHEMA
 
@@ -554,3 +554,34 @@ def stream_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     root = workspace(spark, "stream_new")
     streams.run(streams.new_listings_stream(_bronze_stream(spark, data_dir), f"{root}/new", f"{root}/checkpoint"))
     return spark.read.schema(streams.NEW_LISTING_SCHEMA).parquet(f"{root}/new")
+
+
+# ---------------------------------------------------------------- matching
+
+
+def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listings.latest_per_id(silver(spark, data_dir))
+
+
+def near_duplicate_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of listings in one city whose names are nearly the same."""
+    return matching.near_duplicate_names(_latest(spark, data_dir))
+
+
+def duplicate_listing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing ids that are one venue, linked by shared phone or website host."""
+    return matching.duplicate_listing_clusters(_latest(spark, data_dir))
+
+
+def page_stream_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one keyed message per record of every successful page response.
+
+    Messages go to a topic-shaped table and each response adds one row to
+    the fetch log; the published messages are returned.
+    """
+    root = workspace(spark, "page_stream_to_topic")
+    responses = page_responses(spark, data_dir)
+    messages = snapshots.published_messages(responses)
+    topics.publish(messages, f"{root}/topic", topic="listings_raw")
+    snapshots.fetch_log_of(responses).write.mode("append").parquet(f"{root}/fetch_log")
+    return topics.read_published(spark, f"{root}/topic")
