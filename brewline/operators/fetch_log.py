@@ -296,3 +296,14 @@ def fetch_ms_quantiles(fetch_log: DataFrame, accuracy: int = 10_000) -> DataFram
         F.col("q")[1].cast("double").alias("p90"),
         F.col("q")[2].cast("double").alias("p99"),
     )
+
+
+SENT_SERIES_SQL = """
+WITH a AS (SELECT DISTINCT ON (attempt_id) * FROM fetch_attempts),
+g AS (SELECT TIMESTAMPTZ '2026-03-30 00:00:00+00' + k * INTERVAL 1 HOUR AS ts FROM range(1, 25) r(k)),
+src AS (SELECT DISTINCT source FROM a)
+SELECT src.source, g.ts,
+       CAST(coalesce((SELECT sum(n_sent) FROM a WHERE a.source = src.source AND a.status = 'ok' AND a.ts < g.ts), 0)
+            AS BIGINT) AS messages_sent
+FROM src CROSS JOIN g
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewline.operators import cube as cube_ops
+from brewline.operators.curation import SILVER_ROWS_SQL
 from brewline.operators.sequences import day_bucket, with_next, with_previous
 from brewline.schemas import PAYLOAD_FIELDS, TIE_FIELDS
 
@@ -163,3 +164,13 @@ def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return incoming.select(
         "id", *[F.col("latest")[f].alias(f) for f in TIE_FIELDS], "first_seen", "last_seen", "deliveries"
     )
+
+
+FIRST_LAST_SEEN_SQL = f"""
+WITH s AS ({SILVER_ROWS_SQL})
+SELECT id, min(ts_ingestion) AS first_seen, max(ts_ingestion) AS last_seen, CAST(count(*) AS BIGINT) AS deliveries,
+       CAST(count(DISTINCT (name, brewery_type, street, city, state, postal_code, country, longitude, latitude,
+                            phone, website_url)) AS BIGINT) AS versions,
+       CAST(count(DISTINCT state) AS BIGINT) AS states
+FROM s WHERE id IS NOT NULL GROUP BY id
+"""

@@ -14,27 +14,9 @@ from pyspark.sql import functions as F
 
 from brewline.functions import cleaning
 from brewline.functions.payload import OUTCOME_KEPT, json_type, parse_payload, quality_outcome
-from brewline.operators.curation import parse_envelopes
+from brewline.operators.curation import SILVER_ROWS_SQL, parse_envelopes
 from brewline.schemas import PAYLOAD_FIELDS
 
-# DuckDB view of silver rows, used by the reference SQL below: the twelve
-# fields of each bronze row that is one JSON object with a non-NULL state.
-SILVER_ROWS_SQL = """
-WITH obj AS (
-  SELECT json_str, ts_ingestion,
-         CASE WHEN json_valid(json_str) THEN CASE WHEN json_type(json_str) = 'OBJECT' THEN json_str END END AS j
-  FROM listing_envelopes)
-SELECT json_extract_string(j, '$.id') AS id, json_extract_string(j, '$.name') AS name,
-       json_extract_string(j, '$.brewery_type') AS brewery_type, json_extract_string(j, '$.street') AS street,
-       json_extract_string(j, '$.city') AS city, json_extract_string(j, '$.state') AS state,
-       json_extract_string(j, '$.postal_code') AS postal_code, json_extract_string(j, '$.country') AS country,
-       json_extract_string(j, '$.longitude') AS longitude, json_extract_string(j, '$.latitude') AS latitude,
-       json_extract_string(j, '$.phone') AS phone, json_extract_string(j, '$.website_url') AS website_url,
-       ts_ingestion
-FROM obj WHERE json_extract_string(j, '$.state') IS NOT NULL
-"""
-
-
 def with_outcome(bronze: DataFrame) -> DataFrame:
     """Bronze rows with their quality ``outcome``."""
     state = parse_payload("json_str", "state string").getField("state")

@@ -148,3 +148,11 @@ def stage_duration_quantiles(run_log: DataFrame, accuracy: int = 10_000) -> Data
     q = F.percentile_approx("d", [0.5, 0.95], accuracy)
     out = t.groupBy("stage").agg(F.count(F.lit(1)).alias("tries"), q.alias("q"))
     return out.select("stage", "tries", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"))
+
+
+FAILURE_SERIES_SQL = """
+WITH t AS (SELECT DISTINCT ON (run_id, stage, try_number) * FROM stage_runs),
+f AS (SELECT run_id, min(started_at) AS failed_at FROM t WHERE status = 'failed' GROUP BY run_id),
+g AS (SELECT TIMESTAMPTZ '2026-03-30 00:00:00+00' + k * INTERVAL 1 HOUR AS ts FROM range(1, 25) r(k))
+SELECT g.ts, CAST((SELECT count(*) FROM f WHERE f.failed_at < g.ts) AS BIGINT) AS failed_runs FROM g
+"""
