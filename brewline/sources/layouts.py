@@ -117,6 +117,11 @@ def write_silver_loads(bronze: DataFrame, silver_path: str, load_ids: list[str],
         ts = F.col("ts_ingestion")
         part = bronze.where((ts >= F.lit(lo)) & (ts < F.lit(hi)))
         rows = silver_rows(part, clock)
+        if rows.isEmpty():
+            # the load now produces nothing: replace its folder with an empty one
+            tables.write_partitioned(rows, load_path(silver_path, load_id), ("state",), "overwrite")
+            written[load_id] = 0
+            continue
         obs = Observation(f"load_{load_id.replace('-', '_')}")
         rows = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
         tables.write_partitioned(rows, load_path(silver_path, load_id), ("state",), "overwrite")
