@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from brewline.operators import cube as cube_ops
 from brewline.functions.payload import parse_payload
-from brewline.operators import fetch_log, listings, matching, quality, reports, run_log, snapshots, topic
+from brewline.operators import fetch_log, imputation, listings, matching, quality, reports, run_log, snapshots, topic
 from brewline.operators.curation import parsed_silver, silver_rows
 from brewline.plans import jobs
 from brewline.session import pin_utc, stream_path, table_path, workspace
@@ -585,3 +585,9 @@ def page_stream_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     topics.publish(messages, f"{root}/topic", topic="listings_raw")
     snapshots.fetch_log_of(responses).write.mode("append").parquet(f"{root}/fetch_log")
     return topics.read_published(spark, f"{root}/topic")
+
+
+def type_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted brewery type for listings without one, plus held-out checks."""
+    latest = reports.latest_standardized(standardize_listings(spark, data_dir))
+    return imputation.impute_types(latest)
