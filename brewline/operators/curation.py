@@ -62,19 +62,32 @@ def newer_than(df: DataFrame, mark, ts_col: str = "ts_ingestion") -> DataFrame:
     return df.where(F.col(ts_col) > bound)
 
 
+def parse_with_state(bronze: DataFrame, keep: tuple[str, ...] = ("ts_ingestion",)) -> DataFrame:
+    """Parsed payload fields of bronze rows whose state is not NULL.
+
+    The state rule is applied inside one generator expression (a one-element
+    array filtered by the rule, then exploded), so each payload is parsed
+    once: a plain filter on a parsed field would be pushed below the parse
+    by the optimizer and parse every payload a second time.
+    """
+    payload = parse_payload("json_str")
+    kept = F.filter(F.array(payload), lambda p: p.getField("state").isNotNull())
+    rows = bronze.select(*keep, F.explode(kept).alias("_payload"))
+    return rows.select(*payload_columns("_payload"), *keep)
+
+
 def silver_rows(bronze: DataFrame, clock: dt.datetime | Column | None = None) -> DataFrame:
     """Curated silver rows of bronze envelopes, in silver column order.
 
     One row per bronze row whose parsed state is not NULL; repeated bronze
     rows stay repeated, since silver counts deliveries.
     """
-    parsed = require_not_null(parse_envelopes(bronze))
-    return audit_columns(parsed, clock).select(*SILVER_COLUMNS)
+    return audit_columns(parse_with_state(bronze), clock).select(*SILVER_COLUMNS)
 
 
 def parsed_silver(bronze: DataFrame) -> DataFrame:
     """Silver rows without audit columns: twelve fields and ``ts_ingestion``."""
-    return require_not_null(parse_envelopes(bronze))
+    return parse_with_state(bronze)
 
 
 def high_water_mark(silver: DataFrame, ts_col: str = "ts_ingestion") -> DataFrame:
