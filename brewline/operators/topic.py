@@ -102,3 +102,15 @@ def topic_resends(messages: DataFrame, window: dt.timedelta = RESEND_WINDOW) ->
     d = d.withColumn("lag_ms", lag_ms)
     hit = F.col("prev_offset").isNotNull() & (F.col("lag_ms") >= 0) & (F.col("lag_ms") <= limit_ms)
     return d.where(hit).select("partition", "offset", F.col("prev_offset").alias("original_offset"), "lag_ms")
+
+
+def keyed_messages(bronze: DataFrame) -> DataFrame:
+    """Landed records as keyed messages: key = the payload id as text, or the
+    empty string when the id is absent or null; value = the payload text.
+
+    Only payloads that are one JSON object are records; empty and broken
+    payloads are not published.
+    """
+    records = bronze.where(object_keys("json_str").isNotNull())
+    key = F.coalesce(parse_payload("json_str", "id string").getField("id"), F.lit(""))
+    return records.select(key.alias("key"), F.col("json_str").alias("value"), "ts_ingestion")

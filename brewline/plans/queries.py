@@ -24,7 +24,7 @@ from brewline.operators.curation import parsed_silver, silver_rows
 from brewline.plans import jobs
 from brewline.session import pin_utc, stream_path, table_path, workspace
 from brewline.plans import upserts
-from brewline.sources import layouts, tables, topics
+from brewline.sources import layouts, paged, tables, topics
 from brewline.streaming import jobs as streams
 from brewline.schemas import ENVELOPE_SCHEMA, FETCH_LOG_SCHEMA, MESSAGE_SCHEMA, PAGE_RESPONSE_SCHEMA, PAYLOAD_FIELDS, RUN_LOG_SCHEMA
 
@@ -591,3 +591,46 @@ def type_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted brewery type for listings without one, plus held-out checks."""
     latest = reports.latest_standardized(standardize_listings(spark, data_dir))
     return imputation.impute_types(latest)
+
+
+def live_paged_scan(spark: SparkSession, data_dir: str, max_concurrency: int = 8) -> DataFrame:
+    """Snapshot a paged directory with the parallel paged source.
+
+    The pages served are the latest complete snapshot of the recorded
+    transcript, laid out by Spark as one folder per page (``[]`` after the
+    last), and fetched through ``file://`` URLs exactly as a live API would be
+    over HTTP.
+    """
+    root = workspace(spark, "paged_scan")
+    responses = page_responses(spark, data_dir)
+    records = snapshots.latest_complete_records(responses)
+    bodies = records.groupBy("page").agg(
+        F.concat(F.lit("["), F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "json_str"))), lambda r: r["json_str"]), ","), F.lit("]")).alias("body")
+    )
+    last = bodies.agg(F.max("page").alias("p")).select((F.coalesce("p", F.lit(0)) + F.lit(1)).alias("page"), F.lit("[]").alias("body"))
+    bodies.unionByName(last).write.mode("overwrite").partitionBy("page").text(f"{root}/pages")
+    spark.dataSource.register(paged.PagedDirectorySource)
+    reader = (
+        spark.read.format("paged_directory")
+        .option("url", f"file://{root}/pages/page={{page}}")
+        .option("backoff_s", "0.1")
+        .option("max_concurrency", str(max_concurrency))
+        .option("pages_per_task", "1")
+    )
+    return reader.load()
+
+
+def topic_publish_live(spark: SparkSession, data_dir: str, kafka_options: dict | None = None) -> DataFrame:
+    """Publish landed bronze records to a topic as keyed messages (at least once).
+
+    With ``kafka_options`` (``kafka.bootstrap.servers`` and so on) the messages
+    go to a broker through Spark's Kafka sink; without, to a topic-shaped
+    table, which is read back and returned.
+    """
+    root = workspace(spark, "topic_publish")
+    messages = topic.keyed_messages(bronze(spark, data_dir))
+    topics.publish(messages, f"{root}/topic", topic="listings_raw", kafka_options=kafka_options)
+    if kafka_options:
+        return topics.read_topic(spark, "listings_raw", kafka_options)
+    df = spark.read.parquet(f"{root}/topic")
+    return df.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"), "ts_ingestion")
