@@ -174,3 +174,62 @@ SELECT id, min(ts_ingestion) AS first_seen, max(ts_ingestion) AS last_seen, CAST
        CAST(count(DISTINCT state) AS BIGINT) AS states
 FROM s WHERE id IS NOT NULL GROUP BY id
 """
+
+LATEST_ORDER_SQL = (
+    "ts_ingestion DESC, name DESC NULLS LAST, brewery_type DESC NULLS LAST, street DESC NULLS LAST, "
+    "city DESC NULLS LAST, state DESC NULLS LAST, postal_code DESC NULLS LAST, country DESC NULLS LAST, "
+    "longitude DESC NULLS LAST, latitude DESC NULLS LAST, phone DESC NULLS LAST, website_url DESC NULLS LAST"
+)
+
+DEDUPE_LATEST_SQL = f"""
+WITH s AS ({SILVER_ROWS_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY {LATEST_ORDER_SQL}) AS rn FROM s WHERE id IS NOT NULL)
+SELECT id, name, brewery_type, street, city, state, postal_code, country, longitude, latitude, phone, website_url,
+       ts_ingestion FROM r WHERE rn = 1
+UNION ALL
+SELECT id, name, brewery_type, street, city, state, postal_code, country, longitude, latitude, phone, website_url,
+       ts_ingestion FROM s WHERE id IS NULL
+"""
+
+DEDUPED_CUBE_SQL = f"""
+WITH d AS ({DEDUPE_LATEST_SQL}),
+c AS (SELECT brewery_type, state, CAST(count(*) AS BIGINT) AS brewery_count,
+             CAST(grouping(brewery_type, state) AS BIGINT) AS gid
+      FROM d GROUP BY CUBE (brewery_type, state) HAVING count(*) > 0)
+SELECT *, CAST(row_number() OVER (ORDER BY brewery_type ASC NULLS FIRST, state ASC NULLS FIRST, gid DESC) AS INTEGER) AS position
+FROM c
+"""
+
+DISTINCT_LISTING_CUBE_SQL = f"""
+WITH s AS ({SILVER_ROWS_SQL})
+SELECT brewery_type, state, CAST(grouping(brewery_type, state) AS BIGINT) AS gid,
+       CAST(count(DISTINCT id) AS BIGINT) AS listings, CAST(count(*) AS BIGINT) AS deliveries
+FROM s WHERE id IS NOT NULL GROUP BY CUBE (brewery_type, state) HAVING count(*) > 0
+"""
+
+NEW_LISTINGS_DAILY_SQL = f"""
+WITH s AS ({SILVER_ROWS_SQL}),
+f AS (SELECT id, min(ts_ingestion) AS first_seen FROM s WHERE id IS NOT NULL GROUP BY id),
+d AS (SELECT CAST(first_seen AS DATE) AS day, CAST(count(*) AS BIGINT) AS new_ids FROM f GROUP BY 1)
+SELECT day, new_ids, CAST(sum(new_ids) OVER (ORDER BY day) AS BIGINT) AS total_ids FROM d
+"""
+
+HISTORY_ORDER_SQL = (
+    "ts_ingestion, name NULLS FIRST, brewery_type NULLS FIRST, street NULLS FIRST, city NULLS FIRST, "
+    "state NULLS FIRST, postal_code NULLS FIRST, country NULLS FIRST, longitude NULLS FIRST, latitude NULLS FIRST, "
+    "phone NULLS FIRST, website_url NULLS FIRST"
+)
+
+LISTING_HISTORY_SCD2_SQL = f"""
+WITH s AS ({SILVER_ROWS_SQL}),
+o AS (SELECT *, lag((name, brewery_type, street, city, state, postal_code, country, longitude, latitude, phone,
+                     website_url)) OVER (PARTITION BY id ORDER BY {HISTORY_ORDER_SQL}) AS prev
+      FROM s WHERE id IS NOT NULL),
+v AS (SELECT * FROM o WHERE prev IS NULL OR prev IS DISTINCT FROM (name, brewery_type, street, city, state,
+                     postal_code, country, longitude, latitude, phone, website_url))
+SELECT id, name, brewery_type, street, city, state, postal_code, country, longitude, latitude, phone, website_url,
+       ts_ingestion AS valid_from,
+       lead(ts_ingestion) OVER (PARTITION BY id ORDER BY {HISTORY_ORDER_SQL}) AS valid_to,
+       lead(ts_ingestion) OVER (PARTITION BY id ORDER BY {HISTORY_ORDER_SQL}) IS NULL AS is_current
+FROM v
+"""

@@ -165,3 +165,49 @@ LEFT JOIN (SELECT CAST(ts_ingestion AS DATE) AS ingest_date, CAST(count(*) AS BI
                   CAST(count(DISTINCT id) AS BIGINT) AS distinct_ids
            FROM s GROUP BY 1) s USING (ingest_date)
 """
+
+
+OUTCOME_SQL = """
+CASE WHEN json_str IS NULL OR trim(json_str, ' \t\n\r') = '' THEN 'empty'
+     WHEN NOT coalesce(json_valid(json_str), false) THEN 'malformed'
+     WHEN json_type(json_str) <> 'OBJECT' THEN 'malformed'
+     WHEN json_extract_string(json_str, '$.state') IS NULL THEN 'missing_state'
+     ELSE 'kept' END
+"""
+
+BRONZE_QUARANTINE_SQL = f"""
+SELECT json_str, ts_ingestion, reason FROM (SELECT json_str, ts_ingestion, {OUTCOME_SQL} AS reason FROM listing_envelopes)
+WHERE reason <> 'kept'
+"""
+
+STATE_SPELLING_VARIANTS_SQL = f"""
+WITH s AS ({SILVER_ROWS_SQL}),
+n AS (SELECT lower(trim(regexp_replace(state, '\\s+', ' ', 'g'))) AS normal, state AS raw FROM s),
+g AS (SELECT normal, raw, CAST(count(*) AS BIGINT) AS rows FROM n WHERE normal <> '' GROUP BY normal, raw)
+SELECT normal, raw, rows FROM g WHERE normal IN (SELECT normal FROM g GROUP BY normal HAVING count(*) >= 2)
+"""
+
+REDELIVERY_REPORT_SQL = f"""
+WITH b AS (SELECT *, CAST(ts_ingestion AS DATE) AS d,
+                  CASE WHEN json_valid(json_str) THEN CASE WHEN json_type(json_str) = 'OBJECT'
+                       THEN json_extract_string(json_str, '$.id') END END AS pid
+           FROM listing_envelopes),
+f AS (SELECT json_str, min(ts_ingestion) AS first_ts FROM b WHERE json_str IS NOT NULL GROUP BY json_str)
+SELECT b.d AS ingest_date, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) - count(DISTINCT (b.json_str, b.ts_ingestion)) AS BIGINT) AS exact_repeats,
+       CAST(count(*) FILTER (WHERE b.json_str IS NOT NULL AND b.ts_ingestion > f.first_ts) AS BIGINT) AS seen_before,
+       CAST(count(DISTINCT pid) AS BIGINT) AS distinct_ids
+FROM b LEFT JOIN f ON b.json_str = f.json_str GROUP BY b.d
+"""
+
+def _null_rate_sql(field: str) -> str:
+    blank = f"{field} IS NOT NULL AND regexp_replace({field}, '\\s', '', 'g') = ''"
+    return (
+        f"SELECT '{field}' AS field, CAST(count(*) AS BIGINT) AS rows, "
+        f"CAST(count(*) FILTER (WHERE {field} IS NULL) AS BIGINT) AS null_rows, "
+        f"CAST(count(*) FILTER (WHERE {blank}) AS BIGINT) AS blank_rows, "
+        f"(count(*) FILTER (WHERE {field} IS NULL) + count(*) FILTER (WHERE {blank})) / count(*) AS null_share FROM s"
+    )
+
+
+NULL_RATE_BY_FIELD_SQL = f"WITH s AS ({SILVER_ROWS_SQL})\n" + "\nUNION ALL\n".join(_null_rate_sql(f) for f in PAYLOAD_FIELDS)

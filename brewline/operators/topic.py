@@ -114,3 +114,42 @@ def keyed_messages(bronze: DataFrame) -> DataFrame:
     records = bronze.where(object_keys("json_str").isNotNull())
     key = F.coalesce(parse_payload("json_str", "id string").getField("id"), F.lit(""))
     return records.select(key.alias("key"), F.col("json_str").alias("value"), "ts_ingestion")
+
+
+DECODED_MESSAGES_SQL = """
+SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) THEN json_type(txt) = 'OBJECT' ELSE false END AS is_object
+FROM (SELECT *, try(decode(value)) AS txt FROM listing_messages)
+"""
+
+MESSAGE_DECODE_FAILURES_SQL = f"""
+SELECT "partition", CAST(count(*) AS BIGINT) AS messages,
+       CAST(count(*) FILTER (WHERE value IS NULL) AS BIGINT) AS null_values,
+       CAST(count(*) FILTER (WHERE value IS NOT NULL AND txt IS NULL) AS BIGINT) AS invalid_utf8,
+       CAST(count(*) FILTER (WHERE txt IS NOT NULL AND NOT is_object) AS BIGINT) AS not_json
+FROM ({DECODED_MESSAGES_SQL}) GROUP BY "partition"
+"""
+
+KEY_VALUE_MISMATCH_SQL = f"""
+SELECT "partition", "offset", try(decode(key)) AS key_text, json_extract_string(txt, '$.id') AS payload_id
+FROM ({DECODED_MESSAGES_SQL})
+WHERE is_object AND NOT coalesce(json_extract_string(txt, '$.id') = try(decode(key)), false)
+"""
+
+TOPIC_LATEST_PER_KEY_SQL = """
+SELECT key, arg_max_null(value, ("timestamp", "partition", "offset")) AS value,
+       arg_max("partition", ("timestamp", "partition", "offset")) AS "partition",
+       arg_max("offset", ("timestamp", "partition", "offset")) AS "offset",
+       max("timestamp") AS "timestamp", CAST(count(*) AS BIGINT) AS messages
+FROM listing_messages GROUP BY key
+"""
+
+TOPIC_RESENDS_SQL = """
+SELECT m."partition", m."offset", max(e."offset") AS original_offset,
+       arg_max(CAST((epoch_us(m."timestamp") - epoch_us(e."timestamp")) // 1000 AS BIGINT), e."offset") AS lag_ms
+FROM listing_messages m JOIN listing_messages e
+  ON e."partition" = m."partition" AND e.key IS NOT DISTINCT FROM m.key AND e.value = m.value
+ AND e."offset" < m."offset"
+ AND epoch_us(m."timestamp") - epoch_us(e."timestamp") BETWEEN 0 AND 600000000
+WHERE m.value IS NOT NULL
+GROUP BY m."partition", m."offset"
+"""
