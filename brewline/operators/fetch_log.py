@@ -307,3 +307,13 @@ SELECT src.source, g.ts,
             AS BIGINT) AS messages_sent
 FROM src CROSS JOIN g
 """
+
+SENT_WINDOWS_SQL = """
+WITH a AS (SELECT DISTINCT ON (attempt_id) * FROM fetch_attempts)
+SELECT source, time_bucket(INTERVAL 1 MINUTE, ts) AS window_start,
+       CAST(coalesce(sum(n_sent) FILTER (WHERE status = 'ok'), 0) AS BIGINT) AS messages_sent,
+       CAST(count(*) FILTER (WHERE status = 'ok') AS BIGINT) AS ok,
+       CAST(count(*) FILTER (WHERE status = 'empty') AS BIGINT) AS empty,
+       CAST(count(*) FILTER (WHERE status = 'error') AS BIGINT) AS error
+FROM a GROUP BY source, time_bucket(INTERVAL 1 MINUTE, ts)
+"""

@@ -233,3 +233,51 @@ SELECT id, name, brewery_type, street, city, state, postal_code, country, longit
        lead(ts_ingestion) OVER (PARTITION BY id ORDER BY {HISTORY_ORDER_SQL}) IS NULL AS is_current
 FROM v
 """
+
+LISTING_CHANGE_LOG_SQL = f"""
+WITH s AS ({SILVER_ROWS_SQL}),
+o AS (SELECT *, lag((name, brewery_type, street, city, state, postal_code, country, longitude, latitude, phone,
+                     website_url)) OVER (PARTITION BY id ORDER BY {HISTORY_ORDER_SQL}) AS prev
+      FROM s WHERE id IS NOT NULL),
+v AS (SELECT * FROM o WHERE prev IS NOT NULL AND prev IS DISTINCT FROM (name, brewery_type, street, city, state,
+                     postal_code, country, longitude, latitude, phone, website_url)),
+c AS (SELECT id, ts_ingestion AS changed_at,
+             unnest([{", ".join(f"{{'field': '{f}', 'old_value': prev[{i + 1}], 'new_value': {f}}}" for i, f in enumerate(TIE_FIELDS))}]) AS c
+      FROM v)
+SELECT id, changed_at, c.field AS field, c.old_value AS old_value, c.new_value AS new_value
+FROM c WHERE c.old_value IS DISTINCT FROM c.new_value
+"""
+
+CURRENT_LISTINGS_SQL = f"""
+WITH s AS ({SILVER_ROWS_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY {LATEST_ORDER_SQL}) AS rn,
+             min(ts_ingestion) OVER (PARTITION BY id) AS first_seen, max(ts_ingestion) OVER (PARTITION BY id) AS last_seen,
+             count(*) OVER (PARTITION BY id) AS deliveries
+      FROM s WHERE id IS NOT NULL)
+SELECT id, name, brewery_type, street, city, state, postal_code, country, longitude, latitude, phone, website_url,
+       first_seen, last_seen, CAST(deliveries AS BIGINT) AS deliveries FROM r WHERE rn = 1
+"""
+
+LATEST_PER_ID_SQL = f"""
+WITH s AS ({SILVER_ROWS_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY {LATEST_ORDER_SQL}) AS rn FROM s WHERE id IS NOT NULL)
+SELECT id, name, brewery_type, street, city, state, postal_code, country, longitude, latitude, phone, website_url,
+       ts_ingestion FROM r WHERE rn = 1
+"""
+
+FIRST_DELIVERY_SQL = f"""
+WITH s AS ({SILVER_ROWS_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY {HISTORY_ORDER_SQL}) AS rn FROM s WHERE id IS NOT NULL)
+SELECT id, ts_ingestion AS first_seen, state, name FROM r WHERE rn = 1
+"""
+
+TOP_CITIES_BY_STATE_SQL = f"""
+WITH d AS ({DEDUPE_LATEST_SQL}),
+n AS (SELECT id, lower(trim(regexp_replace(state, '\\s+', ' ', 'g'))) AS state,
+             lower(trim(regexp_replace(city, '\\s+', ' ', 'g'))) AS city
+      FROM d WHERE id IS NOT NULL AND state IS NOT NULL AND city IS NOT NULL),
+g AS (SELECT state, city, CAST(count(DISTINCT id) AS BIGINT) AS listings FROM n WHERE state <> '' AND city <> ''
+      GROUP BY state, city),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY state ORDER BY listings DESC, city ASC) AS INTEGER) AS rank FROM g)
+SELECT state, rank, city, listings FROM r WHERE rank <= 3
+"""

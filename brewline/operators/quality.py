@@ -211,3 +211,24 @@ def _null_rate_sql(field: str) -> str:
 
 
 NULL_RATE_BY_FIELD_SQL = f"WITH s AS ({SILVER_ROWS_SQL})\n" + "\nUNION ALL\n".join(_null_rate_sql(f) for f in PAYLOAD_FIELDS)
+
+
+COORDINATE_PROBLEMS_SQL = f"""
+WITH s AS ({SILVER_ROWS_SQL}),
+c AS (SELECT state, longitude, latitude,
+             regexp_replace(coalesce(longitude, ''), '^\\s+|\\s+$', '', 'g') AS tlo,
+             regexp_replace(coalesce(latitude, ''), '^\\s+|\\s+$', '', 'g') AS tla FROM s),
+d AS (SELECT state, (longitude IS NULL OR tlo = '' OR latitude IS NULL OR tla = '') AS missing,
+             CASE WHEN regexp_full_match(tlo, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN TRY_CAST(tlo AS DOUBLE) END AS lo,
+             CASE WHEN regexp_full_match(tla, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN TRY_CAST(tla AS DOUBLE) END AS la
+      FROM c),
+e AS (SELECT state, missing,
+             NOT missing AND (lo IS NULL OR NOT isfinite(lo) OR la IS NULL OR NOT isfinite(la)) AS unparseable,
+             lo, la FROM d)
+SELECT state, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE missing) AS BIGINT) AS missing,
+       CAST(count(*) FILTER (WHERE unparseable) AS BIGINT) AS unparseable,
+       CAST(count(*) FILTER (WHERE NOT missing AND NOT unparseable
+                             AND (lo NOT BETWEEN -180 AND 180 OR la NOT BETWEEN -90 AND 90)) AS BIGINT) AS out_of_range
+FROM e GROUP BY state
+"""

@@ -156,3 +156,10 @@ f AS (SELECT run_id, min(started_at) AS failed_at FROM t WHERE status = 'failed'
 g AS (SELECT TIMESTAMPTZ '2026-03-30 00:00:00+00' + k * INTERVAL 1 HOUR AS ts FROM range(1, 25) r(k))
 SELECT g.ts, CAST((SELECT count(*) FROM f WHERE f.failed_at < g.ts) AS BIGINT) AS failed_runs FROM g
 """
+
+STAGE_FAILURES_SQL = """
+WITH t AS (SELECT DISTINCT ON (run_id, stage, try_number) * FROM stage_runs)
+SELECT stage, date_trunc('hour', started_at) AS hour_start, CAST(count(*) AS BIGINT) AS failed_tries,
+       CAST(count(DISTINCT run_id) AS BIGINT) AS failed_runs
+FROM t WHERE status = 'failed' GROUP BY stage, date_trunc('hour', started_at)
+"""

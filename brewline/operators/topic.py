@@ -153,3 +153,8 @@ FROM listing_messages m JOIN listing_messages e
 WHERE m.value IS NOT NULL
 GROUP BY m."partition", m."offset"
 """
+
+WITHOUT_RESENDS_SQL = f"""
+SELECT "partition", "offset", key, value FROM listing_messages
+WHERE ("partition", "offset") NOT IN (SELECT ("partition", "offset") FROM ({TOPIC_RESENDS_SQL}))
+"""

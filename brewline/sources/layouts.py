@@ -159,3 +159,13 @@ def replay_loads(bronze: DataFrame, silver_path: str, load_ids: list[str], clock
     gives the same rows.
     """
     return write_silver_loads(bronze, silver_path, load_ids, clock)
+
+
+BRONZE_BY_LOAD_SQL = """
+SELECT json_str, ts_ingestion, CAST(ts_ingestion AS DATE) AS ingest_date, strftime(ts_ingestion, '%Y%m%d%H') AS load_id
+FROM listing_envelopes
+"""
+
+BRONZE_JSONL_SQL = """
+SELECT json_str, strftime(ts_ingestion, '%Y-%m-%dT%H:%M:%S.%f') AS ts_text, ts_ingestion FROM listing_envelopes
+"""
