@@ -232,3 +232,17 @@ SELECT state, CAST(count(*) AS BIGINT) AS rows,
                              AND (lo NOT BETWEEN -180 AND 180 OR la NOT BETWEEN -90 AND 90)) AS BIGINT) AS out_of_range
 FROM e GROUP BY state
 """
+
+
+PAYLOAD_FIELD_PROFILE_SQL = f"""
+WITH o AS (SELECT json_str FROM listing_envelopes
+           WHERE CASE WHEN json_valid(json_str) THEN json_type(json_str) = 'OBJECT' ELSE false END),
+k AS (SELECT json_str, unnest(json_keys(json_str)) AS field FROM o),
+t AS (SELECT field, json_type(json_str, '$."' || replace(field, '"', '\\"') || '"') AS jt FROM k)
+SELECT field,
+       CASE jt WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+               WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END AS json_type,
+       CAST(count(*) AS BIGINT) AS rows,
+       field IN ({", ".join(f"'{f}'" for f in PAYLOAD_FIELDS)}) AS expected
+FROM t GROUP BY 1, 2
+"""
