@@ -9,6 +9,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from brewline.functions.payload import parse_payload, payload_columns
 from brewline.schemas import PAYLOAD_FIELDS, SILVER_COLUMNS
@@ -62,18 +63,24 @@ def newer_than(df: DataFrame, mark, ts_col: str = "ts_ingestion") -> DataFrame:
     return df.where(F.col(ts_col) > bound)
 
 
-def parse_with_state(bronze: DataFrame, keep: tuple[str, ...] = ("ts_ingestion",)) -> DataFrame:
+def parse_with_state(
+    bronze: DataFrame, keep: tuple[str, ...] = ("ts_ingestion",), fields: tuple[str, ...] = PAYLOAD_FIELDS
+) -> DataFrame:
     """Parsed payload fields of bronze rows whose state is not NULL.
 
     The state rule is applied inside one generator expression (a one-element
     array filtered by the rule, then exploded), so each payload is parsed
     once: a plain filter on a parsed field would be pushed below the parse
-    by the optimizer and parse every payload a second time.
+    by the optimizer and parse every payload a second time. ``fields``
+    limits the parse to the payload fields a report needs (the state is
+    always read), which the optimizer cannot do through the generator.
     """
-    payload = parse_payload("json_str")
+    wanted = tuple(f for f in PAYLOAD_FIELDS if f in fields or f == "state")
+    schema = T.StructType([T.StructField(f, T.StringType(), True) for f in wanted])
+    payload = parse_payload("json_str", schema)
     kept = F.filter(F.array(payload), lambda p: p.getField("state").isNotNull())
     rows = bronze.select(*keep, F.explode(kept).alias("_payload"))
-    return rows.select(*payload_columns("_payload"), *keep)
+    return rows.select(*payload_columns("_payload", [f for f in wanted if f in fields]), *keep)
 
 
 def silver_rows(bronze: DataFrame, clock: dt.datetime | Column | None = None) -> DataFrame:
@@ -85,9 +92,9 @@ def silver_rows(bronze: DataFrame, clock: dt.datetime | Column | None = None) ->
     return audit_columns(parse_with_state(bronze), clock).select(*SILVER_COLUMNS)
 
 
-def parsed_silver(bronze: DataFrame) -> DataFrame:
-    """Silver rows without audit columns: twelve fields and ``ts_ingestion``."""
-    return parse_with_state(bronze)
+def parsed_silver(bronze: DataFrame, fields: tuple[str, ...] = PAYLOAD_FIELDS) -> DataFrame:
+    """Silver rows without audit columns: payload ``fields`` and ``ts_ingestion``."""
+    return parse_with_state(bronze, fields=fields)
 
 
 def high_water_mark(silver: DataFrame, ts_col: str = "ts_ingestion") -> DataFrame:

@@ -26,7 +26,7 @@ from brewline.session import pin_utc, stream_path, table_path, workspace
 from brewline.plans import upserts
 from brewline.sources import layouts, paged, tables, topics
 from brewline.streaming import jobs as streams
-from brewline.schemas import ENVELOPE_SCHEMA, FETCH_LOG_SCHEMA, MESSAGE_SCHEMA, PAGE_RESPONSE_SCHEMA, PAYLOAD_FIELDS, RUN_LOG_SCHEMA
+from brewline.schemas import CUBE_DIMS, ENVELOPE_SCHEMA, FETCH_LOG_SCHEMA, MESSAGE_SCHEMA, PAGE_RESPONSE_SCHEMA, PAYLOAD_FIELDS, RUN_LOG_SCHEMA
 
 log = logging.getLogger("brewline")
 
@@ -47,13 +47,13 @@ def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_bronze(spark, table_path(data_dir, "listing_envelopes"))
 
 
-def silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver(spark: SparkSession, data_dir: str, fields: tuple[str, ...] = PAYLOAD_FIELDS) -> DataFrame:
     """Silver rows (twelve fields and ``ts_ingestion``) computed from bronze."""
-    return parsed_silver(bronze(spark, data_dir))
+    return parsed_silver(bronze(spark, data_dir), fields)
 
 
 def _cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cube_ops.cube_counts(silver(spark, data_dir).select("brewery_type", "state"))
+    return cube_ops.cube_counts(silver(spark, data_dir, CUBE_DIMS).select(*CUBE_DIMS))
 
 
 # ---------------------------------------------------------------- silver / gold
@@ -124,7 +124,7 @@ def top_locations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 def gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold cube with positions, computed without writing."""
-    return cube_ops.gold_cube(silver(spark, data_dir).select("brewery_type", "state"))
+    return cube_ops.gold_cube(silver(spark, data_dir, CUBE_DIMS).select(*CUBE_DIMS))
 
 
 def preview_gold(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
@@ -250,7 +250,7 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invalid_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state: silver rows with missing, unparseable or out-of-range coordinates."""
-    return quality.coordinate_problems(silver(spark, data_dir))
+    return quality.coordinate_problems(silver(spark, data_dir, ("state", "longitude", "latitude")))
 
 
 def null_rate_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,7 +260,7 @@ def null_rate_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw state spellings differing only by case or white space."""
-    return quality.state_spelling_variants(silver(spark, data_dir))
+    return quality.state_spelling_variants(silver(spark, data_dir, ("state",)))
 
 
 def bronze_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,7 +293,7 @@ def deduped_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_listing_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-by-state cube of distinct ids and deliveries."""
-    return listings.distinct_listing_cube(silver(spark, data_dir))
+    return listings.distinct_listing_cube(silver(spark, data_dir, ("id", *CUBE_DIMS)))
 
 
 def first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,7 +303,7 @@ def first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_listings_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings first seen per day with a running total."""
-    return listings.new_listings_daily(silver(spark, data_dir))
+    return listings.new_listings_daily(silver(spark, data_dir, ("id",)))
 
 
 def listing_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,22 +318,22 @@ def listing_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each brewery type within each state."""
-    return reports.type_share_by_state(silver(spark, data_dir))
+    return reports.type_share_by_state(silver(spark, data_dir, CUBE_DIMS))
 
 
 def cube_delta_between_loads(spark: SparkSession, data_dir: str, cut=DEFAULT_CUT) -> DataFrame:
     """How the cube changed between silver up to ``cut`` and all of silver."""
-    return reports.cube_delta(silver(spark, data_dir), cut)
+    return reports.cube_delta(silver(spark, data_dir, CUBE_DIMS), cut)
 
 
 def approx_distinct_ids_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct listing ids per state."""
-    return reports.approx_distinct_ids_by_state(silver(spark, data_dir))
+    return reports.approx_distinct_ids_by_state(silver(spark, data_dir, ("id", "state")))
 
 
 def approx_heavy_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """States holding at least 5% of silver rows."""
-    return reports.heavy_states(silver(spark, data_dir))
+    return reports.heavy_states(silver(spark, data_dir, ("state",)))
 
 
 # ---------------------------------------------------------------- standardized listings
