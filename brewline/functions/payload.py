@@ -35,6 +35,11 @@ def payload_columns(struct_col: Column | str, fields=PAYLOAD_FIELDS) -> list[Col
     return [s.getField(f).alias(f) for f in fields]
 
 
+def encode_record(*cols: Column | str) -> Column:
+    """Fields as the text of one JSON object; NULL fields are kept as JSON null."""
+    return F.to_json(F.struct(*[_col(c) for c in cols]), {"ignoreNullFields": "false"})
+
+
 def object_keys(json_col: Column | str) -> Column:
     """Top-level keys of a JSON object; NULL when the text is not one object."""
     return F.json_object_keys(_col(json_col))

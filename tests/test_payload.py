@@ -67,3 +67,17 @@ def test_website_host(spark):
 def test_normal_form(spark):
     got = spark.createDataFrame([("  Kärn   Feld ",)], "s string").select(cleaning.normal_form("s")).first()[0]
     assert got == "kärn feld"
+
+
+def test_encode_then_parse_returns_the_fields(spark):
+    from brewline.functions.payload import encode_record
+    from brewline.schemas import PAYLOAD_FIELDS
+
+    # made-up record with NULL, empty, non-ASCII and quoted text
+    row = ("x1", 'Big "Brew"', None, "", "Kärnten", "a/b", None, "Valle Ñandú", "-1.5", None, "555", "http://e.example.com")
+    cols = ", ".join(f"{f} string" for f in PAYLOAD_FIELDS)
+    df = spark.createDataFrame([row], cols)
+    text = df.select(encode_record(*PAYLOAD_FIELDS).alias("j"))
+    assert '"brewery_type":null' in text.first()[0]
+    back = text.select(parse_payload("j").alias("p")).select("p.*").first()
+    assert tuple(back) == row
