@@ -326,6 +326,11 @@ def cube_delta_between_loads(spark: SparkSession, data_dir: str, cut=DEFAULT_CUT
     return reports.cube_delta(silver(spark, data_dir, CUBE_DIMS), cut)
 
 
+def gold_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type-by-state cube as published after each UTC day."""
+    return reports.gold_history(silver(spark, data_dir, CUBE_DIMS))
+
+
 def approx_distinct_ids_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct listing ids per state."""
     return reports.approx_distinct_ids_by_state(silver(spark, data_dir, ("id", "state")))
