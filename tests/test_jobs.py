@@ -142,3 +142,18 @@ def test_gold_matches_cube_of_parsed_rows(spark, sf0001):
     g = q.silver_to_gold(spark, sf0001)
     exp = cube_ops.gold_cube(q.silver(spark, sf0001).select("brewery_type", "state"))
     assert sorted(g.collect(), key=_key) == sorted(exp.collect(), key=_key)
+
+
+def test_run_log_feeds_scheduler_reports(spark, scratch):
+    from brewline.operators import run_log as run_ops
+
+    paths = jobs.LakePaths(scratch)
+    b = _bronze(spark)
+    jobs.incremental_refresh(spark, b.where(F.col("ts_ingestion") < F.lit(dt.datetime(2026, 1, 4, tzinfo=UTC))), paths, run_id=1)
+    jobs.incremental_refresh(spark, b, paths, run_id=2)
+    jobs.incremental_refresh(spark, b, paths, run_id=3)
+    log = jobs.RunLog(spark, paths.run_log).read()
+    final = {r["run_id"]: (r["silver_status"], r["gold_status"], r["outcome"]) for r in run_ops.run_final_status(log).collect()}
+    assert final == {1: ("ok", "ok", "ok"), 2: ("ok", "ok", "ok"), 3: ("skipped", None, "skipped")}
+    rows = {(r["stage"], r["status"]): r["rows_out_sum"] for r in run_ops.stage_summary(log).collect()}
+    assert rows[("silver", "ok")] == 7
