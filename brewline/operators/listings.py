@@ -134,16 +134,17 @@ def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 
     A stored row is replaced only by a later delivery (stamp, then the tie
     fields), so late rows never overwrite newer state; first and last seen
-    and the delivery count accumulate. The merge is associative, so daily
-    batches merged in any grouping give the same table.
+    and the delivery count accumulate. Batch rows and stored rows meet in
+    one grouped pass (one shuffle, combined map-side). The merge is
+    associative, so daily batches merged in any grouping give the same table.
     """
     rows = batch.where(F.col("id").isNotNull())
-    payload = F.struct(*[F.col(f) for f in TIE_FIELDS], "ts_ingestion")
-    incoming = rows.groupBy("id").agg(
-        F.max_by(payload, latest_key()).alias("latest"),
-        F.min("ts_ingestion").alias("first_seen"),
-        F.max("ts_ingestion").alias("last_seen"),
-        F.count(F.lit(1)).alias("deliveries"),
+    incoming = rows.select(
+        "id",
+        F.struct(*[F.col(f) for f in TIE_FIELDS], "ts_ingestion").alias("latest"),
+        F.col("ts_ingestion").alias("first_seen"),
+        F.col("ts_ingestion").alias("last_seen"),
+        F.lit(1).cast("bigint").alias("deliveries"),
     )
     if current is not None:
         stored = current.select(
@@ -154,16 +155,14 @@ def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
             "deliveries",
         )
         incoming = incoming.unionByName(stored)
-        key = F.struct(F.col("latest.ts_ingestion"), *[F.col("latest")[f] for f in TIE_FIELDS])
-        incoming = incoming.groupBy("id").agg(
-            F.max_by("latest", key).alias("latest"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.sum("deliveries").cast("bigint").alias("deliveries"),
-        )
-    return incoming.select(
-        "id", *[F.col("latest")[f].alias(f) for f in TIE_FIELDS], "first_seen", "last_seen", "deliveries"
+    key = F.struct(F.col("latest.ts_ingestion"), *[F.col("latest")[f] for f in TIE_FIELDS])
+    merged = incoming.groupBy("id").agg(
+        F.max_by("latest", key).alias("latest"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("deliveries").cast("bigint").alias("deliveries"),
     )
+    return merged.select("id", *[F.col("latest")[f].alias(f) for f in TIE_FIELDS], "first_seen", "last_seen", "deliveries")
 
 
 FIRST_LAST_SEEN_SQL = f"""

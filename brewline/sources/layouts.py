@@ -4,8 +4,8 @@
   partition pruning) and replayed alone.
 * Silver by state and brewery type.
 * Bronze as append-only JSON Lines with microsecond ISO stamps.
-* Silver by daily load: each load is its own sub-folder partitioned by
-  state, so replaying a load replaces every state folder of that load,
+* Silver by daily load: each load is its own sub-folder (state is a column,
+  sorted within files), so replaying a load replaces all of that load,
   including states the replay no longer produces, and nothing else.
 """
 
@@ -101,12 +101,19 @@ def load_path(silver_path: str, load_id: str) -> str:
     return f"{silver_path.rstrip('/')}/load_id={load_id}"
 
 
+def _write_load(rows: DataFrame, path: str) -> None:
+    """Replace one load folder: rows rebalanced, sorted by state within files."""
+    rows.hint("rebalance").sortWithinPartitions("state").write.mode("overwrite").parquet(path)
+
+
 def write_silver_loads(bronze: DataFrame, silver_path: str, load_ids: list[str], clock: dt.datetime | None = None) -> dict[str, int]:
     """(Re)build silver for each daily load in ``load_ids`` from ``bronze``.
 
-    Each load's folder is overwritten as a whole, partitioned by state, so a
-    state that a replay no longer produces leaves no rows behind. Other loads'
-    folders are not touched. Returns the rows written per load.
+    Each load's folder is overwritten as a whole, so a state that a replay no
+    longer produces leaves no rows behind. Other loads' folders are not
+    touched. Inside a folder rows are sorted by state, so Parquet row-group
+    statistics let a state filter skip most of a load. Returns the rows
+    written per load.
     """
     clock = clock or dt.datetime.now(dt.timezone.utc)
     written = {}
@@ -119,32 +126,28 @@ def write_silver_loads(bronze: DataFrame, silver_path: str, load_ids: list[str],
         rows = silver_rows(part, clock)
         if rows.isEmpty():
             # the load now produces nothing: replace its folder with an empty one
-            tables.write_partitioned(rows, load_path(silver_path, load_id), ("state",), "overwrite")
+            _write_load(rows, load_path(silver_path, load_id))
             written[load_id] = 0
             continue
         obs = Observation(f"load_{load_id.replace('-', '_')}")
-        rows = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
-        tables.write_partitioned(rows, load_path(silver_path, load_id), ("state",), "overwrite")
+        _write_load(rows.observe(obs, F.count(F.lit(1)).alias("rows")), load_path(silver_path, load_id))
         written[load_id] = obs.get["rows"]
         log.info("silver load %s: wrote %d rows", load_id, written[load_id])
     return written
 
 
 def build_silver_loads(bronze: DataFrame, silver_path: str, clock: dt.datetime | None = None) -> None:
-    """Write silver for every daily load of ``bronze`` in one job.
-
-    The layout is the same as ``write_silver_loads``: one folder per load,
-    partitioned by state inside.
-    """
+    """Write silver for every daily load of ``bronze`` in one job, one folder per load."""
     clock = clock or dt.datetime.now(dt.timezone.utc)
     rows = silver_rows(bronze, clock).withColumn("load_id", daily_load_id())
-    tables.write_partitioned(rows, silver_path, ("load_id", "state"), "overwrite")
+    rows.hint("rebalance", "load_id").sortWithinPartitions("load_id", "state").write.mode("overwrite").partitionBy(
+        "load_id"
+    ).parquet(silver_path)
 
 
 def read_silver_loads(spark: SparkSession, silver_path: str, load_ids: list[str] | None = None) -> DataFrame:
     """Silver laid out by load, with ``load_id``; optionally only some loads."""
     df = spark.read.schema(SILVER_BY_LOAD_SCHEMA).parquet(silver_path)
-    df = df.withColumn("state", F.coalesce(F.col("state"), F.lit("")))
     if load_ids is not None:
         df = df.where(F.col("load_id").isin(*load_ids))
     return df.select(*[f.name for f in SILVER_BY_LOAD_SCHEMA.fields])
