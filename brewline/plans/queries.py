@@ -579,16 +579,12 @@ def duplicate_listing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_stream_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish one keyed message per record of every successful page response.
-
-    Messages go to a topic-shaped table and each response adds one row to
-    the fetch log; the published messages are returned.
-    """
+    """Tail the recorded page responses as a stream and publish one keyed
+    message per record of every successful page; each response adds one
+    fetch-log row. Returns the published messages."""
     root = workspace(spark, "page_stream_to_topic")
-    responses = page_responses(spark, data_dir)
-    messages = snapshots.published_messages(responses)
-    topics.publish(messages, f"{root}/topic", topic="listings_raw")
-    snapshots.fetch_log_of(responses).write.mode("append").parquet(f"{root}/fetch_log")
+    responses = streams.read_stream(spark, stream_path(data_dir, "page_responses"), PAGE_RESPONSE_SCHEMA)
+    streams.run(streams.pages_to_topic(responses, f"{root}/topic", f"{root}/fetch_log", f"{root}/checkpoint"))
     return topics.read_published(spark, f"{root}/topic")
 
 
