@@ -3,7 +3,6 @@ parsed once, and batch queries run without Python UDFs."""
 
 import datetime as dt
 
-
 from brewline.operators.curation import newer_than, silver_rows
 from brewline.plans import queries as q
 
