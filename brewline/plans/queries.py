@@ -17,16 +17,23 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewline.operators import cube as cube_ops
 from brewline.functions.payload import parse_payload
+from brewline.operators import cube as cube_ops
 from brewline.operators import fetch_log, imputation, listings, matching, quality, reports, run_log, snapshots, topic
 from brewline.operators.curation import parsed_silver, silver_rows
-from brewline.plans import jobs
+from brewline.plans import jobs, upserts
+from brewline.schemas import (
+    CUBE_DIMS,
+    ENVELOPE_SCHEMA,
+    FETCH_LOG_SCHEMA,
+    MESSAGE_SCHEMA,
+    PAGE_RESPONSE_SCHEMA,
+    PAYLOAD_FIELDS,
+    RUN_LOG_SCHEMA,
+)
 from brewline.session import pin_utc, stream_path, table_path, workspace
-from brewline.plans import upserts
 from brewline.sources import layouts, paged, tables, topics
 from brewline.streaming import jobs as streams
-from brewline.schemas import CUBE_DIMS, ENVELOPE_SCHEMA, FETCH_LOG_SCHEMA, MESSAGE_SCHEMA, PAGE_RESPONSE_SCHEMA, PAYLOAD_FIELDS, RUN_LOG_SCHEMA
 
 log = logging.getLogger("brewline")
 
@@ -48,7 +55,10 @@ def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver(spark: SparkSession, data_dir: str, fields: tuple[str, ...] = PAYLOAD_FIELDS) -> DataFrame:
-    """Silver rows (twelve fields and ``ts_ingestion``) computed from bronze."""
+    """Silver rows (payload ``fields`` and ``ts_ingestion``) computed from bronze.
+
+    Reports ask only for the fields they use, so the parse reads no more.
+    """
     return parsed_silver(bronze(spark, data_dir), fields)
 
 
