@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewline.functions.payload import object_keys, parse_payload, utf8_text
-from brewline.operators.sequences import with_previous
+from brewline.operators.sequences import day_bucket, with_last_seen, with_previous
 
 # Two deliveries of the same key and value this close together count as a re-send.
 RESEND_WINDOW = dt.timedelta(minutes=10)
@@ -158,3 +158,44 @@ WITHOUT_RESENDS_SQL = f"""
 SELECT "partition", "offset", key, value FROM listing_messages
 WHERE ("partition", "offset") NOT IN (SELECT ("partition", "offset") FROM ({TOPIC_RESENDS_SQL}))
 """
+
+
+def ingest_lag(bronze: DataFrame, messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per UTC hour of landing: how long bronze deliveries took from the topic.
+
+    Each bronze row is matched to the latest topic message with the same
+    payload text stamped at or before its landing (an as-of join). Both
+    sides are put in one stream ordered by time per payload, and the
+    bucketed ordered scan carries the last message time forward, so no pair
+    of rows is ever joined. Lags are summarized with a mergeable sketch.
+    """
+    msgs = decoded(messages).where(F.col("text").isNotNull()).select(
+        F.col("text").alias("payload"), F.col("timestamp").alias("t"), F.lit(0).alias("side")
+    )
+    rows = bronze.select(F.col("json_str").alias("payload"), F.col("ts_ingestion").alias("t"), F.lit(1).alias("side"))
+    both = msgs.unionByName(rows)
+    carried = with_last_seen(
+        both, ["payload"], ["t", "side"], F.when(F.col("side") == 0, F.col("t")), "message_t", day_bucket("t")
+    )
+    landed = carried.where(F.col("side") == 1)
+    lag_s = (F.unix_micros("t") - F.unix_micros("message_t")) / F.lit(1_000_000.0)
+    q = F.percentile_approx(lag_s, [0.5, 0.95], accuracy)
+    out = landed.groupBy(F.date_trunc("hour", "t").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count("message_t").alias("matched"),
+        q.alias("q"),
+        F.max(lag_s).alias("lag_max_s"),
+    )
+    return out.select(
+        "hour_start", "deliveries", "matched", F.col("q")[0].alias("lag_p50_s"), F.col("q")[1].alias("lag_p95_s"), "lag_max_s"
+    )
+
+
+INGEST_LAG_EXACT_SQL = """
+WITH m AS (SELECT try(decode(value)) AS payload, "timestamp" AS t FROM listing_messages),
+b AS (SELECT json_str AS payload, ts_ingestion AS t FROM listing_envelopes),
+j AS (SELECT b.t, b.t - m.t AS lag, m.t AS mt FROM b ASOF LEFT JOIN m ON b.payload = m.payload AND b.t >= m.t)
+SELECT date_trunc('hour', t) AS hour_start, CAST(count(*) AS BIGINT) AS deliveries, CAST(count(mt) AS BIGINT) AS matched,
+       max(epoch_us(t) - epoch_us(mt)) / 1e6 AS lag_max_s
+FROM j GROUP BY 1
+"""

@@ -413,6 +413,11 @@ def topic_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.topic_resends(listing_messages(spark, data_dir))
 
 
+def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour: bronze deliveries, how many came through the topic, and their lag."""
+    return topic.ingest_lag(bronze(spark, data_dir), listing_messages(spark, data_dir))
+
+
 # ---------------------------------------------------------------- snapshots
 
 

@@ -156,3 +156,15 @@ def test_geo_cells_match_brute_force(spark, sf001):
             cells[c] = cells.get(c, 0) + 1
     got = {(r[0], r[1]): r[2] for r in q.geo_grid_counts(spark, sf001).collect()}
     assert got == cells
+
+
+def test_ingest_lag_matches_an_as_of_join(spark, sf001, duck):
+    from brewline.operators import topic
+
+    exp = {_plain(r[0]): (r[1], r[2], None if r[3] is None else round(r[3], 6)) for r in duck.execute(topic.INGEST_LAG_EXACT_SQL).fetchall()}
+    rows = q.ingest_lag(spark, sf001).collect()
+    got = {r["hour_start"]: (r["deliveries"], r["matched"], None if r["lag_max_s"] is None else round(r["lag_max_s"], 6)) for r in rows}
+    assert got == exp
+    for r in rows:
+        if r["matched"]:
+            assert 0 <= r["lag_p50_s"] <= r["lag_p95_s"] <= r["lag_max_s"]
