@@ -129,6 +129,18 @@ def listing_change_log(silver: DataFrame) -> DataFrame:
     return out.select("id", "changed_at", "c.field", "c.old_value", "c.new_value")
 
 
+def type_transitions(silver: DataFrame) -> DataFrame:
+    """Brewery-type changes between consecutive payload versions, per month and
+    (from type, to type): how many changes and how many listings made them,
+    e.g. venues moving from planning to open, or closing."""
+    changes = listing_change_log(silver).where(F.col("field") == "brewery_type")
+    return changes.groupBy(
+        F.trunc("changed_at", "month").alias("month"),
+        F.col("old_value").alias("from_type"),
+        F.col("new_value").alias("to_type"),
+    ).agg(F.count(F.lit(1)).alias("changes"), F.count_distinct("id").alias("listings"))
+
+
 def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Upsert a batch of silver rows into a current-state table keyed by id.
 
@@ -280,3 +292,9 @@ g AS (SELECT state, city, CAST(count(DISTINCT id) AS BIGINT) AS listings FROM n
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY state ORDER BY listings DESC, city ASC) AS INTEGER) AS rank FROM g)
 SELECT state, rank, city, listings FROM r WHERE rank <= 3
 """
+
+TYPE_TRANSITIONS_SQL = f"""
+SELECT date_trunc('month', changed_at)::DATE AS month, old_value AS from_type, new_value AS to_type,
+       CAST(count(*) AS BIGINT) AS changes, CAST(count(DISTINCT id) AS BIGINT) AS listings
+FROM ({LISTING_CHANGE_LOG_SQL}) WHERE field = 'brewery_type' GROUP BY 1, 2, 3
+"""

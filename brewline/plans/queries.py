@@ -326,6 +326,11 @@ def listing_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.listing_change_log(silver(spark, data_dir))
 
 
+def type_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brewery-type changes between versions, per month and type pair."""
+    return listings.type_transitions(silver(spark, data_dir))
+
+
 def type_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each brewery type within each state."""
     return reports.type_share_by_state(silver(spark, data_dir, CUBE_DIMS))
