@@ -131,10 +131,12 @@ def redelivery_report(bronze: DataFrame) -> DataFrame:
         (F.sum("copies") - F.count(F.lit(1))).alias("exact_repeats"),
         F.coalesce(F.sum(F.when(seen, F.col("copies"))), F.lit(0)).cast("bigint").alias("seen_before"),
     )
+    parsed_id = parse_payload("json_str", "id string").getField("id")
     ids = bronze.select(
-        F.to_date("ts_ingestion").alias("ingest_date"), parse_payload("json_str", "id string").getField("id").alias("id")
+        F.to_date("ts_ingestion").alias("ingest_date"),
+        F.explode(F.filter(F.array(parsed_id), lambda i: i.isNotNull())).alias("id"),
     )
-    id_counts = ids.where(F.col("id").isNotNull()).groupBy("ingest_date").agg(F.count_distinct("id").alias("distinct_ids"))
+    id_counts = ids.groupBy("ingest_date").agg(F.count_distinct("id").alias("distinct_ids"))
     out = per_day.join(id_counts, "ingest_date", "left")
     return out.select(
         "ingest_date",

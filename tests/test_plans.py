@@ -27,7 +27,8 @@ def test_cursor_is_pushed_to_the_scan(spark, sf001):
 
 
 def test_payload_is_parsed_once(spark, sf001):
-    assert _plan(q.silver(spark, sf001)).count("from_json") == 1
+    for name in ("silver", "standardize_listings", "standardized_cube", "geo_grid_counts", "redelivery_report", "gold_history"):
+        assert _plan(getattr(q, name)(spark, sf001)).count("from_json(") == 1, name
 
 
 def test_batch_queries_have_no_python_udf(spark, sf001):
