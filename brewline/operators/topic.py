@@ -39,16 +39,22 @@ def message_decode_failures(messages: DataFrame) -> DataFrame:
 
 
 def key_value_mismatch(messages: DataFrame) -> DataFrame:
-    """Messages whose key differs from the id inside their payload."""
+    """Messages whose key differs from the id inside their payload.
+
+    The mismatch test sits inside one generator over the parsed payload, so
+    each value is parsed once rather than again for a pushed-down filter.
+    """
     d = decoded(messages).where(F.col("is_object"))
-    d = d.select(
-        "partition",
-        "offset",
-        F.col("key").cast("string").alias("key_text"),
-        parse_payload("text", "id string").getField("id").alias("payload_id"),
+    pair = F.struct(
+        F.col("key").cast("string").alias("key_text"), parse_payload("text", "id string").getField("id").alias("payload_id")
     )
-    match = F.col("payload_id").isNotNull() & (F.col("payload_id") == F.col("key_text"))
-    return d.where(~F.coalesce(match, F.lit(False)))
+
+    def mismatch(p):
+        same = p["payload_id"].isNotNull() & (p["payload_id"] == p["key_text"])
+        return ~F.coalesce(same, F.lit(False))
+
+    out = d.select("partition", "offset", F.explode(F.filter(F.array(pair), mismatch)).alias("p"))
+    return out.select("partition", "offset", "p.key_text", "p.payload_id")
 
 
 def topic_latest_per_key(messages: DataFrame) -> DataFrame:
