@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brewline.session import checkpoint_root
+
 
 def _majority(train: DataFrame, keys: list[str]) -> DataFrame:
     counts = train.groupBy(*keys, "brewery_type").agg(F.count(F.lit(1)).alias("n"))
@@ -52,7 +54,9 @@ def impute_types(latest: DataFrame, min_support: int = 3, min_gain: float = 0.02
     ``latest`` has one standardized row per id. Labelled ids whose last
     character is '0' are held out of training and predicted as a check.
     """
-    rows = latest.select("id", "state", "city", "brewery_type")
+    # one row per listing, read by every fit and prediction below: computed once
+    checkpoint_root(latest.sparkSession)
+    rows = latest.select("id", "state", "city", "brewery_type").checkpoint()
     labelled = rows.where(F.col("brewery_type").isNotNull())
     held = F.col("id").endswith("0")
     train = labelled.where(~held)
