@@ -157,3 +157,27 @@ def test_run_log_feeds_scheduler_reports(spark, scratch):
     assert final == {1: ("ok", "ok", "ok"), 2: ("ok", "ok", "ok"), 3: ("skipped", None, "skipped")}
     rows = {(r["stage"], r["status"]): r["rows_out_sum"] for r in run_ops.stage_summary(log).collect()}
     assert rows[("silver", "ok")] == 7
+
+
+def test_scheduled_steps_from_the_command_line(spark, scratch):
+    from brewline.plans import cli
+    from brewline.sources import layouts
+
+    bronze_dir = f"{scratch}/bronze"
+    layouts.append_jsonl(_bronze(spark), bronze_dir)
+    root = f"{scratch}/lake"
+    assert cli.main(["silver", "--bronze", bronze_dir, "--root", root, "--run-id", "1"], spark) == "ok"
+    assert cli.main(["gold", "--root", root, "--run-id", "1"], spark) == "ok"
+    assert cli.main(["silver", "--bronze", bronze_dir, "--root", root, "--run-id", "2"], spark) == "skipped"
+    gold = tables.read_gold(spark, f"{root}/gold")
+    assert gold.where("gid = 3").first()["brewery_count"] == 7
+
+
+def test_reading_one_load_day_prunes_partitions(spark, scratch):
+    path = f"{scratch}/bronze"
+    layouts.write_bronze_by_load(_bronze(spark), path)
+    day = dt.date(2026, 1, 2)
+    one = layouts.read_bronze_by_load(spark, path, [day])
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ingest_date" in plan
+    assert sorted(r["json_str"] for r in one.collect()) == sorted(j for j, t in ENVELOPES if t.date() == day)
