@@ -181,3 +181,27 @@ def test_reading_one_load_day_prunes_partitions(spark, scratch):
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(ingest_date" in plan
     assert sorted(r["json_str"] for r in one.collect()) == sorted(j for j, t in ENVELOPES if t.date() == day)
+
+
+def test_failed_try_is_logged_retried_and_appends_nothing_twice(spark, scratch, monkeypatch):
+    from brewline.operators import run_log as run_ops
+
+    paths = jobs.LakePaths(scratch)
+    real = jobs.publish_gold
+    calls = []
+
+    def flaky(*args, **kwargs):
+        calls.append(1)
+        if len(calls) == 1:
+            raise RuntimeError("gold write interrupted")
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(jobs, "publish_gold", flaky)
+    gold = jobs.incremental_refresh(spark, _bronze(spark), paths, run_id=7)
+    assert gold.where("gid = 3").first()["brewery_count"] == 7
+    assert tables.read_silver(spark, paths.silver).count() == 7
+    log = jobs.RunLog(spark, paths.run_log).read()
+    tries = sorted((r["stage"], r["try_number"], r["status"]) for r in log.collect())
+    assert tries == [("gold", 1, "failed"), ("gold", 2, "ok"), ("silver", 1, "ok")]
+    final = run_ops.run_final_status(log).first()
+    assert (final["gold_status"], final["outcome"], final["tries"]) == ("ok", "ok", 3)
