@@ -578,7 +578,7 @@ def stream_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing id once, at its first delivery, from the bronze stream."""
     root = workspace(spark, "stream_new")
     streams.run(streams.new_listings_stream(_bronze_stream(spark, data_dir), f"{root}/new", f"{root}/checkpoint"))
-    return spark.read.schema(streams.NEW_LISTING_SCHEMA).parquet(f"{root}/new")
+    return streams.read_changelog(spark, f"{root}/new", streams.NEW_LISTING_SCHEMA, ["id"])
 
 
 # ---------------------------------------------------------------- matching
