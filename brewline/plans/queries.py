@@ -359,19 +359,19 @@ def approx_heavy_states(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- standardized listings
 
 
-def standardize_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardize_listings(spark: SparkSession, data_dir: str, fields: tuple[str, ...] = PAYLOAD_FIELDS) -> DataFrame:
     """Parsed payloads cleaned of spacing, case, phone and coordinate noise."""
-    return reports.standardize_listings(bronze(spark, data_dir))
+    return reports.standardize_listings(bronze(spark, data_dir), fields)
 
 
 def standardized_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold cube over standardized type and state."""
-    return reports.standardized_cube(standardize_listings(spark, data_dir))
+    return reports.standardized_cube(standardize_listings(spark, data_dir, CUBE_DIMS))
 
 
 def state_type_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per standardized state, one count column per standardized type."""
-    return reports.state_type_pivot(standardize_listings(spark, data_dir))
+    return reports.state_type_pivot(standardize_listings(spark, data_dir, CUBE_DIMS))
 
 
 def geo_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
