@@ -205,3 +205,9 @@ SELECT date_trunc('hour', t) AS hour_start, CAST(count(*) AS BIGINT) AS deliveri
        max(epoch_us(t) - epoch_us(mt)) / 1e6 AS lag_max_s
 FROM j GROUP BY 1
 """
+
+KEYED_MESSAGES_SQL = """
+SELECT coalesce(json_extract_string(json_str, '$.id'), '') AS key, json_str AS value, ts_ingestion
+FROM listing_envelopes
+WHERE CASE WHEN json_valid(json_str) THEN json_type(json_str) = 'OBJECT' ELSE false END
+"""
