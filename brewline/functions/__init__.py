@@ -1,0 +1 @@
+"""Column functions: payload parsing, quality outcomes, JSON types and text cleaning."""

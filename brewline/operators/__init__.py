@@ -1,0 +1 @@
+"""DataFrame operators: curation, cube, quality, history, metrics, topic, snapshots, matching."""
