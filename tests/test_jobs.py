@@ -205,3 +205,27 @@ def test_failed_try_is_logged_retried_and_appends_nothing_twice(spark, scratch,
     assert tries == [("gold", 1, "failed"), ("gold", 2, "ok"), ("silver", 1, "ok")]
     final = run_ops.run_final_status(log).first()
     assert (final["gold_status"], final["outcome"], final["tries"]) == ("ok", "ok", 3)
+
+
+def test_jsonl_bronze_reader_edge_cases(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/bronze")
+    # made-up bronze lines: fractional and whole-second stamps, a bad stamp,
+    # a blank line and a half-written last line
+    lines = [
+        '{"json_str": "{\\"state\\": \\"A\\"}", "ts_ingestion": "2026-01-01T00:00:00.123456"}',
+        '{"json_str": "{\\"state\\": \\"B\\"}", "ts_ingestion": "2026-01-01T00:00:01"}',
+        '{"json_str": "{\\"state\\": \\"C\\"}", "ts_ingestion": "yesterday"}',
+        "",
+        '{"json_str": "{\\"state\\": \\"D',
+    ]
+    with open(f"{scratch}/bronze/part-0.json", "w") as fh:
+        fh.write("\n".join(lines))
+    rows = tables.read_bronze(spark, f"{scratch}/bronze", fmt="json").collect()
+    assert len(rows) == 4
+    stamps = {r["json_str"]: r["ts_ingestion"] for r in rows if r["json_str"]}
+    assert stamps['{"state": "A"}'] == dt.datetime(2026, 1, 1, 0, 0, 0, 123456)
+    assert stamps['{"state": "B"}'] == dt.datetime(2026, 1, 1, 0, 0, 1)
+    assert stamps['{"state": "C"}'] is None
+    assert sum(1 for r in rows if r["json_str"] is None and r["ts_ingestion"] is None) == 1
