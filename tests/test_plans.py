@@ -40,3 +40,16 @@ def test_batch_queries_have_no_python_udf(spark, sf001):
         df = getattr(q, name)(spark, sf001)
         plan = _plan(df)
         assert "EvalPython" not in plan and "PythonUDF" not in plan, name
+
+
+def test_state_filter_on_silver_prunes_partitions(spark, sf0001, scratch):
+    from brewline.plans import jobs
+    from brewline.sources import tables
+
+    paths = jobs.LakePaths(scratch)
+    jobs.load_silver_full(spark, q.bronze(spark, sf0001), paths.silver)
+    one = tables.read_silver(spark, paths.silver).where("state = 'Calder Coast'")
+    plan = _plan(one)
+    pruned = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert "state" in pruned and "Calder Coast" in pruned
+    assert one.count() == q.silver(spark, sf0001).where("state = 'Calder Coast'").count()
