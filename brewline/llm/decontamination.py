@@ -103,7 +103,7 @@ def _shingles(words: str, size: str) -> Column:
 
 def _bit_table(benchmark: DataFrame, text_col: str) -> np.ndarray:
     """Mark the items' shingles; at most ``TABLE_BITS`` / 8 bytes reach the driver."""
-    places = benchmark.select(F.coalesce(F.col(text_col), F.lit(""))).mapInArrow(_item_places, "place long")
+    places = benchmark.select(F.coalesce(F.col(text_col), F.lit("")).alias("text")).mapInArrow(_item_places, "place long")
     buckets = places.groupBy(F.floor(F.col("place") / BUCKET_BITS).alias("bucket")).agg(
         F.bitmap_construct_agg(F.col("place") % BUCKET_BITS).alias("bits"))
     table = np.zeros(TABLE_BITS // 8, np.uint8)

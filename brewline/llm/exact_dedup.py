@@ -25,7 +25,7 @@ PRIMES = (2_147_483_647, 2_147_483_629)
 POINTS = (1_000_003, 998_244_353)
 WHITE = b" \t\n\v\f\r"
 #: Copies compared by one task with the copy that stays.
-BLOCK_COPIES = 1000
+BLOCK_COPIES = 200
 
 
 def _falling_powers(point: int, prime: int) -> np.ndarray:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewline.llm import decontamination, exact_dedup, mixing
+from brewline.llm import decontamination, exact_dedup, language, mixing, quality, toxicity
 from brewline.session import table_path
 
 
@@ -31,3 +31,32 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with the same text apart from white space, and the one of each that stays."""
     return exact_dedup.find_copies(_table(spark, data_dir, "documents"))
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold, which depends on its id only."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from four folds in five of those with a language."""
+    docs = _table(spark, data_dir, "documents")
+    found = language.predict_languages(docs, language.fit_languages(docs.where(_fold(5) != 0)))
+    return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is of good quality, learned from three folds in four of the labels."""
+    docs = _table(spark, data_dir, "documents")
+    labels = _table(spark, data_dir, "labels").where(_fold(4) != 2).select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
+    labelled = docs.select("doc_id", "text").join(labels, F.col("doc_id") == F.col("id")).select("id", "text", "label")
+    found = quality.score_quality(docs, quality.fit_quality(labelled))
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= quality.GOOD).cast("int").alias("predicted"))
+
+
+def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected toxicity grade of each document, learned from all labels."""
+    docs = _table(spark, data_dir, "documents")
+    labels = _table(spark, data_dir, "labels").select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
+    labelled = docs.select("doc_id", "text").join(labels, F.col("doc_id") == F.col("id")).select("id", "text", "label")
+    return toxicity.score_severity(docs, toxicity.fit_severity(labelled))

@@ -127,11 +127,11 @@ def shingle_codes(code: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
     return mix(out)
 
 
-def in_parts(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches into slices of about ``most`` bytes of text, so arrays made from them stay small."""
+def in_parts(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 1 << 20, rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches into slices of few rows and about ``most`` bytes of text, so arrays made from them stay small."""
     for batch in batches:
         texts, i = column_bytes(batch.column(batch.schema.get_field_index(column))), 0
         while i < batch.num_rows:
-            j = max(i + 1, int(np.searchsorted(texts.ends, texts.starts[i] + most)))
+            j = min(i + rows, max(i + 1, int(np.searchsorted(texts.ends, texts.starts[i] + most))))
             yield batch.slice(i, j - i)
             i = j
