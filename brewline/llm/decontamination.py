@@ -17,23 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brewline.llm.frames import same, stored
-from brewline.llm.text import ALNUM, LOWER, column_bytes, find_words, in_parts, shingle_codes
+from brewline.llm.frames import bit_places, bit_table, is_marked, same, stored
+from brewline.llm.text import ALNUM, LOWER, column_bytes, find_words, in_parts, run_codes
 
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 5
-#: Size of the bit table that marks the shingles of all items; it is sent to every executor, whatever the benchmark's size.
-TABLE_BITS = 1 << 26
-BUCKET_BITS = 1 << 15
 
 _PLAIN = bytes(int(LOWER[b]) if ALNUM[b] else 32 for b in range(256))
 _SPANS = "n_words long, spans array<struct<start:long,text:string>>"
 
 
-def _places(codes: np.ndarray) -> np.ndarray:
-    return (codes >> np.uint64(38)).astype(np.int64)
-
-
 def _item_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Bit table places of the shingles of items; an item shorter than a shingle is one shingle."""
     for batch in in_parts(batches):
@@ -41,7 +34,7 @@ def _item_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
         for a, b in zip(words.first[:-1], words.first[1:]):
             if b > a:
-                found.append(_places(shingle_codes(words.code[a:b], min(int(b - a), SHINGLE_WORDS))))
+                found.append(bit_places(run_codes(words.code[a:b], min(int(b - a), SHINGLE_WORDS))))
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found) if found else np.zeros(0, np.int64))], names=["place"])
 
 
@@ -58,8 +51,7 @@ def _span_finder(table, least: dict[int, int]) -> Callable[[Iterator[pa.RecordBa
             words = find_words(texts, ALNUM, LOWER)
             spans: list[list[dict]] = [[] for _ in range(batch.num_rows)]
             for size, fewest in least.items():
-                places = _places(shingle_codes(words.code, size))
-                marked = (bits[places >> 3] >> (places & 7).astype(np.uint8)) & 1
+                marked = is_marked(bits, run_codes(words.code, size))
                 for k in range(1, size):  # a shingle ends with its document
                     cut = words.first[1:] - k
                     marked[cut[(cut >= 0) & (cut < len(marked))]] = 0
@@ -101,17 +93,6 @@ def _shingles(words: str, size: str) -> Column:
     return F.expr(f"transform(sequence(1, size({words}) - {size} + 1), i -> array_join(slice({words}, i, {size}), ' '))")
 
 
-def _bit_table(benchmark: DataFrame, text_col: str) -> np.ndarray:
-    """Mark the items' shingles; at most ``TABLE_BITS`` / 8 bytes reach the driver."""
-    places = benchmark.select(F.coalesce(F.col(text_col), F.lit("")).alias("text")).mapInArrow(_item_places, "place long")
-    buckets = places.groupBy(F.floor(F.col("place") / BUCKET_BITS).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.col("place") % BUCKET_BITS).alias("bits"))
-    table = np.zeros(TABLE_BITS // 8, np.uint8)
-    for bucket, bits in buckets.toLocalIterator():
-        table[bucket * BUCKET_BITS // 8 : (bucket + 1) * BUCKET_BITS // 8] = np.frombuffer(bits, np.uint8)
-    return table
-
-
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     item_col: str = "item_id", item_text_col: str = "text",
@@ -129,7 +110,8 @@ def find_contamination(
     id_type = docs.schema[id_col].dataType.simpleString()
     windows = stored(item_windows(benchmark, item_col, item_text_col), "item_windows")
     least = {r["size"]: r["fewest"] for r in windows.groupBy("size").agg(F.min(F.size("words")).alias("fewest")).collect()}
-    table = docs.sparkSession.sparkContext.broadcast(_bit_table(benchmark, item_text_col))
+    item_texts = benchmark.select(F.coalesce(F.col(item_text_col), F.lit("")).alias("text"))
+    table = docs.sparkSession.sparkContext.broadcast(bit_table(item_texts.mapInArrow(_item_places, "place long")))
     scanned = stored(
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(_span_finder(table, least), f"id {id_type}, {_SPANS}"),
         "shared_spans",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewline.llm import decontamination, exact_dedup, language, mixing, quality, toxicity
+from brewline.llm import decontamination, exact_dedup, jaccard, language, mixing, quality, toxicity
 from brewline.session import table_path
 
 
@@ -60,3 +60,8 @@ def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = _table(spark, data_dir, "labels").select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
     labelled = docs.select("doc_id", "text").join(labels, F.col("doc_id") == F.col("id")).select("id", "text", "label")
     return toxicity.score_severity(docs, toxicity.fit_severity(labelled))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their five-word shingles, directly or through others."""
+    return jaccard.find_similar(_table(spark, data_dir, "documents"))

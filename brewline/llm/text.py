@@ -115,16 +115,20 @@ def word_codes(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold: np.nd
     return mix(out)
 
 
-def shingle_codes(code: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
-    """Fingerprint of each run of ``size`` words, by its first word; runs may cross texts."""
-    n = len(code) - size + 1
+def run_codes(code: np.ndarray, size: int) -> np.ndarray:
+    """Fingerprint of each run of ``size`` codes, by its first place; runs may cross texts.
+
+    Fingerprints of runs of 1, 2, 4, ... codes are joined in pairs; the last pair may overlap.
+    """
+    n, length = len(code) - size + 1, 1
     if n <= 0:
         return np.zeros(0, np.uint64)
-    factors = mix(np.arange(1, size + 1, dtype=np.uint64) + np.uint64(1000 * seed)) | np.uint64(1)
-    out = np.zeros(n, np.uint64)
-    for k in range(size):
-        out += code[k : k + n] * factors[k]
-    return mix(out)
+    while length < size:
+        step = min(length, size - length)
+        left, right = code[: len(code) - step], code[step:]
+        code = left * np.uint64(0x9FB21C651E98DF25) + (right ^ (right >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93 + 2 * step)
+        length += step
+    return mix(code)
 
 
 def in_parts(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 1 << 20, rows: int = 512) -> Iterator[pa.RecordBatch]:
