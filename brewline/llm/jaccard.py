@@ -23,6 +23,8 @@ from brewline.operators.components import connected_components
 SHINGLE_WORDS = 5
 #: Two sets are similar when 100 times their intersection is at least this many times their union.
 PERCENT = 80
+#: Ranges of the shingle domain whose least shingles make up a sketch of a set.
+RANGES = 128
 
 
 def size_bands(largest: int, percent: int = PERCENT) -> np.ndarray:
@@ -72,6 +74,15 @@ def set_prints(row: np.ndarray, code: np.ndarray, size: np.ndarray) -> np.ndarra
     return mix(total + size.astype(np.uint64)).view(np.int64)
 
 
+def sketches(row: np.ndarray, code: np.ndarray, texts: int) -> np.ndarray:
+    """64 bytes per set: four bits of its least shingle in each range of the domain."""
+    place = row * RANGES + (code >> np.uint64(57)).astype(np.int64)
+    first = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1]))) if len(place) else np.zeros(0, np.int64)
+    out = np.zeros(texts * RANGES, np.uint8)
+    out[place[first]] = 1 + (code[first] % np.uint64(15)).astype(np.uint8)
+    return out[::2] << 4 | out[1::2]
+
+
 def signatures(row: np.ndarray, code: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(text, signature) pairs: similar sets share at least one.
 
@@ -103,7 +114,8 @@ def signatures(row: np.ndarray, code: np.ndarray, size: np.ndarray) -> tuple[np.
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_parts(batches):
         row, code, size = shingle_sets(batch, 1)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(size), pa.array(set_prints(row, code, size))], names=["id", "size", "print"])
+        sketch = pa.FixedSizeBinaryArray.from_buffers(pa.binary(RANGES // 2), len(size), [None, pa.py_buffer(sketches(row, code, len(size)))]).cast(pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(size), pa.array(set_prints(row, code, size)), sketch], names=["id", "size", "print", "sketch"])
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,6 +146,23 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
 
+def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop pairs whose sketches differ too much for similar sets.
+
+    A shingle that one set lacks changes one range at most, so similar sets
+    cannot differ in more ranges than in shingles. Large sets may differ in
+    more shingles than there are ranges; in each range they then differ with a
+    chance of a fifth at most, and in half of all with one below 1e-13.
+    """
+    for batch in batches:
+        left, right = (column_bytes(batch.column(k)).data.reshape(-1, RANGES // 2) for k in (4, 5))
+        apart = left ^ right
+        ranges = ((apart & 15) > 0).sum(1) + ((apart >> 4) > 0).sum(1)
+        sizes = batch.column(2).to_numpy() + batch.column(3).to_numpy()
+        keep = ranges <= np.minimum(sizes * (100 - PERCENT) // (100 + PERCENT), RANGES // 2)
+        yield pa.RecordBatch.from_arrays(batch.columns[:4], names=["a", "b", "size_a", "size_b"]).filter(pa.array(keep))
+
+
 def _sets(table) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The shingles of the sets that are marked in the table."""
 
@@ -149,7 +178,7 @@ def _sets(table) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch
     return read
 
 
-def similar_sets(texts: DataFrame, sizes: DataFrame) -> DataFrame:
+def similar_sets(texts: DataFrame, classes: DataFrame) -> DataFrame:
     """(a, b) fingerprints of similar, unequal shingle sets: enough pairs to connect all that are linked.
 
     Many sets may share a signature. There each is compared with the first and
@@ -158,8 +187,10 @@ def similar_sets(texts: DataFrame, sizes: DataFrame) -> DataFrame:
     signed = texts.mapInArrow(_sign, "signature long, print long").repartition("signature").sortWithinPartitions("signature", "print")
     pairs = signed.mapInArrow(_meet, "a long, b long").distinct()
     for side in ("a", "b"):
-        pairs = pairs.join(sizes.select(F.col("print").alias(side), F.col("size").alias(f"size_{side}")), side)
-    pairs = stored(pairs.where((100 * F.least("size_a", "size_b") >= PERCENT * F.greatest("size_a", "size_b"))), "similar_candidates")
+        pairs = pairs.join(classes.select(F.col("print").alias(side), F.col("size").alias(f"size_{side}"), F.col("sketch").alias(f"sketch_{side}")), side)
+    alike = pairs.where(100 * F.least("size_a", "size_b") >= PERCENT * F.greatest("size_a", "size_b"))
+    alike = alike.select("a", "b", "size_a", "size_b", "sketch_a", "sketch_b").mapInArrow(_promising, "a long, b long, size_a long, size_b long")
+    pairs = stored(alike, "similar_candidates")
     places = pairs.select(F.explode(F.array("a", "b")).alias("print")).select(F.shiftrightunsigned("print", 38).alias("place"))
     table = texts.sparkSession.sparkContext.broadcast(bit_table(places))
     sets = stored(texts.mapInArrow(_sets(table), "print long, shingles array<long>").dropDuplicates(["print"]), "candidate_sets")
@@ -180,8 +211,8 @@ def find_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     text = F.coalesce(F.col(text_col), F.lit("")).alias("text")
-    measured = stored(docs.select(F.col(id_col).alias("id"), text).mapInArrow(_measure, f"id {id_type}, size long, print long"), "shingle_sets")
-    classes = measured.where("size > 0").groupBy("print").agg(F.min("id").alias("least"), F.first("size").alias("size"))
+    measured = stored(docs.select(F.col(id_col).alias("id"), text).mapInArrow(_measure, f"id {id_type}, size long, print long, sketch binary"), "shingle_sets")
+    classes = measured.where("size > 0").groupBy("print").agg(F.min("id").alias("least"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
     links = similar_sets(docs.select(text), classes)
     reached = connected_components(links)
     group = classes.join(reached, F.col("print") == F.col("id"), "left").select("print", "least", F.coalesce("component", "print").alias("component"))
