@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewline.llm.frames import bit_table, is_marked, same, stored
-from brewline.llm.text import LOWER, SPACED, column_bytes, find_words, in_parts, mix, run_codes
+from brewline.llm.text import LOWER, SPACED, column_bytes, find_words, in_parts, mix, run_codes, runs_inside
 from brewline.operators.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -52,9 +52,8 @@ def shingle_sets(batch: pa.RecordBatch, at: int) -> tuple[np.ndarray, np.ndarray
     """
     words = find_words(column_bytes(batch.column(at)), SPACED, LOWER)
     count = np.diff(words.first)
-    row = np.repeat(np.arange(len(count)), np.maximum(count - SHINGLE_WORDS + 1, 0))
-    first = np.arange(len(row)) - np.repeat(np.cumsum(np.maximum(count - SHINGLE_WORDS + 1, 0)) - np.maximum(count - SHINGLE_WORDS + 1, 0), np.maximum(count - SHINGLE_WORDS + 1, 0))
-    code = run_codes(words.code, SHINGLE_WORDS)[words.first[row] + first] if len(row) else np.zeros(0, np.uint64)
+    row, start = runs_inside(words.first, SHINGLE_WORDS)
+    code = run_codes(words.code, SHINGLE_WORDS)[start]
     few = np.flatnonzero((count > 0) & (count < SHINGLE_WORDS))
     whole = np.array([mix(run_codes(words.code[words.first[i] : words.first[i + 1]], int(count[i])) + np.uint64(count[i]))[0] for i in few], np.uint64)
     row, code = np.concatenate((row, few)), np.concatenate((code, whole))

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brewline.llm.frames import same
 from brewline.llm.linear import drawn, fit_svm, label_counts, sigmoid
 from brewline.llm.text import LOWER, Bytes, column_bytes, in_parts
 
@@ -151,3 +152,15 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
     sent = docs.sparkSession.sparkContext.broadcast(model)
     found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(_predictor(sent), f"id {id_type}, lang_pred string, score double")
     return found.withColumnRenamed("id", id_col)
+
+
+def drop_unidentified(
+    docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sure: float = 0.95,
+) -> DataFrame:
+    """The documents, with all their columns, without those in no known language or surely not in the one they are filed under."""
+    found = predict_languages(docs, model, id_col, text_col).withColumnRenamed(id_col, "found_id")
+    filed = docs.select(F.col(id_col).alias("filed_id"), F.col(lang_col).alias("filed"))
+    wrong = found.join(filed, same(F.col("found_id"), F.col("filed_id"))).where(
+        (F.col("lang_pred") == UNKNOWN) | ((F.col("filed") != F.col("lang_pred")) & (F.col("score") >= sure)))
+    rows = docs.select(F.struct("*").alias("row")).join(wrong.select("found_id"), same(F.col(f"row.{id_col}"), F.col("found_id")), "left_anti")
+    return rows.select("row.*")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewline.llm import decontamination, exact_dedup, jaccard, language, mixing, quality, toxicity
+from brewline.llm import decontamination, exact_dedup, jaccard, language, mixing, passages, quality, suffixes, toxicity
 from brewline.session import table_path
 
 
@@ -65,3 +65,15 @@ def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their five-word shingles, directly or through others."""
     return jaccard.find_similar(_table(spark, data_dir, "documents"))
+
+
+def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat an earlier passage of 20 words or more, and what stays."""
+    kept = passages.remove_passages(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document stand in strings of 400 bytes or more that occur elsewhere too, and what stays."""
+    kept = suffixes.remove_repeated_bytes(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

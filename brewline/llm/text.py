@@ -43,7 +43,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_CODES = mix(np.arange(1, 257, dtype=np.uint64))
+BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 @dataclass
@@ -96,7 +96,7 @@ def find_words(texts: Bytes, kind: np.ndarray, fold: np.ndarray = SAME, codes: b
 
 def word_codes(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold: np.ndarray = SAME) -> np.ndarray:
     """Polynomial fingerprints of byte ranges in ascending order, a block of bytes at a time."""
-    table, out, i = _CODES[fold], np.empty(len(start), np.uint64), 0
+    table, out, i = BYTE_CODES[fold], np.empty(len(start), np.uint64), 0
     while i < len(start):
         j = max(i + 1, int(np.searchsorted(end, start[i] + BLOCK_BYTES, side="right")))
         low, high = int(start[i]), int(end[j - 1])
@@ -131,6 +131,30 @@ def run_codes(code: np.ndarray, size: int) -> np.ndarray:
     return mix(code)
 
 
+def runs_inside(first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """(text, first place) of every run of ``size`` places that lies inside one text; text i has places first[i] to first[i + 1]."""
+    count = np.maximum(np.diff(first) - size + 1, 0)
+    text = np.repeat(np.arange(len(count)), count)
+    return text, np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count) + first[text]
+
+
+def anchors(code: np.ndarray, width: int) -> np.ndarray:
+    """For each run of ``width`` fingerprints, the place of its least one, the first of equals.
+
+    Runs with the same content choose the same place in them, wherever they stand.
+    """
+    n, length = len(code) - width + 1, 1
+    if n <= 0:
+        return np.zeros(0, np.int64)
+    low = np.uint64((1 << 28) - 1)
+    least = (code & ~low) | np.arange(len(code), dtype=np.uint64)
+    while length < width:
+        step = min(length, width - length)
+        least = np.minimum(least[: len(least) - step], least[step:])
+        length += step
+    return (least & low).astype(np.int64)
+
+
 def in_parts(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 1 << 20, rows: int = 512) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into slices of few rows and about ``most`` bytes of text, so arrays made from them stay small."""
     for batch in batches:
