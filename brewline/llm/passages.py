@@ -43,31 +43,37 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows with a repeated anchor; code and check together are a fingerprint of 96 bits."""
+    """For each repeated anchor, the windows that choose it: their first start and, in order, their fingerprints of 96 bits."""
     for batch in in_parts(batches):
-        words, _, text, start, at = _anchored(batch)
+        words, codes, text, start, at = _anchored(batch)
         keep = marked_places(batch.column(2), words.first)[at]
-        text, start = text[keep], start[keep]
-        code = run_codes(words.code, WINDOW_WORDS)[start]
+        text, start, at = text[keep], start[keep], at[keep]
+        new = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1]))) if len(at) else np.zeros(0, np.int64)
+        code = run_codes(words.code, WINDOW_WORDS)[start].view(np.int64)
         check = (run_codes(words.code[::-1], WINDOW_WORDS)[::-1][start] >> np.uint64(33)).astype(np.int32)
+        offsets = pa.array(np.append(new, len(at)), pa.int32())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(code.view(np.int64)), pa.array(check), batch.column(0).take(pa.array(text)), pa.array((start - words.first[text]).astype(np.int32))],
-            names=["code", "check", "id", "start"],
+            [
+                pa.array(codes[at[new]].view(np.int64)), batch.column(0).take(pa.array(text[new])), pa.array((start[new] - words.first[text[new]]).astype(np.int32)),
+                pa.ListArray.from_arrays(offsets, pa.array(code)), pa.ListArray.from_arrays(offsets, pa.array(check)),
+            ],
+            names=["anchor", "id", "from", "codes", "checks"],
         )
 
 
 def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From edges in order, those after the first with their fingerprint, and where that one stands."""
-    source = np.zeros((4, 0), np.int64)
+    """From windows (code, check, id, start, from) in order, those after the first with their fingerprint, and where that one stands."""
+    source = np.zeros((5, 0), np.int64)
     for batch in batches:
         rows = np.concatenate((source, [c.to_numpy().astype(np.int64) for c in batch.columns]), axis=1)
         if rows.shape[1] == 0:
             continue
         new = np.concatenate(([True], (rows[:2, 1:] != rows[:2, :-1]).any(0)))
         first = rows[:, np.flatnonzero(new)[np.cumsum(new) - 1]]
-        later = (rows[2:] != first[2:]).any(0)
+        later = (rows[2:4] != first[2:4]).any(0)
         source = first[:, -1:]
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*rows[2:, later], *first[2:, later])], names=["id", "start", "source_id", "source_start"])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(x) for x in (*rows[2:, later], first[2, later], rows[3, later] - first[3, later])], names=["id", "start", "from", "source_id", "shift"])
 
 
 def find_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -79,17 +85,25 @@ def find_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     marks = repeated_anchors(texts.mapInArrow(_anchors, "code long, id long, at long")).withColumnRenamed("id", "marked_id")
     edges = (
         texts.join(marks, F.col("id") == F.col("marked_id"), "left").select("id", "text", "marks")
-        .mapInArrow(_edges, "code long, check int, id long, start int")
-        .repartition("code").sortWithinPartitions("code", "check", "id", "start")
+        .mapInArrow(_edges, "anchor long, id long, from int, codes array<long>, checks array<int>")
+        .repartition("anchor")
+        .select("id", "from", F.posexplode(F.arrays_zip("codes", "checks")).alias("step", "edge"))
+        .select("edge.codes", "edge.checks", "id", (F.col("from") + F.col("step")).alias("start"), "from")
+        .sortWithinPartitions("codes", "checks", "id", "start")
+    )
+    # Windows of one anchor that lead to one source at one shift follow each other: these pieces are joined here,
+    # then pieces that go on where the one before ends.
+    pieces = (
+        edges.mapInArrow(_later, "id long, start long, from long, source_id long, shift long")
+        .groupBy("id", "from", "source_id", "shift").agg(F.min("start").alias("start"), F.max("start").alias("last"))
     )
-    in_order = Window.partitionBy("id").orderBy("start")
-    follows = (F.lag("start").over(in_order) + 1 == F.col("start")) & (F.lag("source_id").over(in_order) == F.col("source_id")) & (
-        F.lag("source_start").over(in_order) + 1 == F.col("source_start"))
-    paths = edges.mapInArrow(_later, "id long, start long, source_id long, source_start long").withColumn(
-        "begins", F.when(follows, 0).otherwise(1)).withColumn("path", F.sum("begins").over(in_order))
+    in_order = Window.partitionBy("id").orderBy("start", "last", "source_id", "shift")
+    follows = (F.lag("last").over(in_order) + 1 == F.col("start")) & (F.lag("source_id").over(in_order) == F.col("source_id")) & (
+        F.lag("shift").over(in_order) == F.col("shift"))
+    paths = pieces.withColumn("begins", F.when(follows, 0).otherwise(1)).withColumn("path", F.sum("begins").over(in_order))
     return paths.groupBy("id", "path").agg(
-        F.min("start").alias("start"), (F.max("start") + WINDOW_WORDS).alias("end"),
-        F.min("source_id").alias("source_id"), F.min("source_start").alias("source_start"),
+        F.min("start").alias("start"), (F.max("last") + WINDOW_WORDS).alias("end"),
+        F.min("source_id").alias("source_id"), F.min(F.col("start") - F.col("shift")).alias("source_start"),
     ).drop("path")
 
 
