@@ -12,6 +12,7 @@ anchor, not by the texts.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,8 @@ from brewline.llm.text import BYTE_CODES, anchors, column_bytes, in_parts, mix,
 
 MATCH_BYTES = 400
 ANCHOR_BYTES = 64
+#: Bytes worked on at a time; small enough for a processor's cache.
+PART_BYTES = 1 << 17
 #: Distance of the places whose suffixes are ranked.
 STEP = 8
 #: Bytes before an anchor, rounded up to whole steps, and width of an anchor's surroundings.
@@ -31,6 +34,8 @@ BEFORE = -(-(MATCH_BYTES - ANCHOR_BYTES) // STEP) * STEP
 WIDTH = BEFORE + MATCH_BYTES
 #: Different surroundings sorted together, unless one bucket has more.
 BUCKET_ROWS = 1000
+#: Bytes that a run has before or after its anchor at least.
+SIDE = (MATCH_BYTES - ANCHOR_BYTES) // 2
 
 
 def _anchored(batch: pa.RecordBatch):
@@ -47,7 +52,7 @@ def _turns(at: np.ndarray) -> np.ndarray:
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_parts(batches):
+    for batch in in_parts(batches, most=PART_BYTES):
         _, first, codes, text, _, at = _anchored(batch)
         new = _turns(at)
         text, at = text[new], at[new]
@@ -57,7 +62,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each repeated anchor, the bytes of all runs that choose it; ``before`` of them stand before the anchor."""
-    for batch in in_parts(batches):
+    for batch in in_parts(batches, most=PART_BYTES):
         texts, first, codes, text, start, at = _anchored(batch)
         keep = marked_places(batch.column(2), first)[at]
         text, start, at = text[keep], start[keep], at[keep]
@@ -73,6 +78,11 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
+def _eight(values: np.ndarray) -> np.ndarray:
+    """Eight bytes along the last axis as one number."""
+    return np.ascontiguousarray(values).view(np.uint64)[..., 0]
+
+
 def _dense(values: np.ndarray) -> np.ndarray:
     return np.unique(values, return_inverse=True)[1].reshape(values.shape)
 
@@ -87,32 +97,30 @@ def matched_spans(bucket: np.ndarray, before: np.ndarray, strings: list[bytes])
     for i, (b, s) in enumerate(zip(before, strings)):
         rows[i, BEFORE - b : BEFORE - b + len(s)] = np.frombuffer(s, np.uint8)
     # Ranks of the suffixes at the cover, by their first 384 bytes: ranks of 8, 16, 32, ... bytes are paired.
-    blocks = [_dense(rows[:, :WIDTH].reshape(n, -1, STEP).copy().view(np.uint64)[:, :, 0])]
-    length = 1
-    goal = MATCH_BYTES // STEP - 2
+    rank, length, goal = _dense(_eight(rows[:, :WIDTH].reshape(n, -1, STEP))), 1, MATCH_BYTES // STEP - 2
     while length < goal:
         step = min(length, goal - length)
-        last = blocks[-1]
-        blocks.append(_dense(last[:, : last.shape[1] - step] * (int(last.max()) + 1) + last[:, step:]))
+        rank = _dense(rank[:, : rank.shape[1] - step] * (int(rank.max()) + 1) + rank[:, step:])
         length += step
-    cover = blocks[-1].astype(np.uint64)
-    # Eight bytes from every place on, as one number.
-    eight, size = rows.astype(np.uint64), 1
-    while size < STEP:
-        eight = eight[:, : eight.shape[1] - size] << np.uint64(8 * size) | eight[:, size:]
-        size *= 2
-    counts = np.array([len(s) for s in strings]) - MATCH_BYTES + 1
-    row = np.repeat(np.arange(n), counts)
-    offset = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-    place = offset + (BEFORE - before)[row]
-    key = mix(eight[row, place] + mix(cover[row, -(-place // STEP)] + np.uint64(1)))
-    key = mix(key ^ eight[row, place + MATCH_BYTES - 2 * STEP]) ^ mix(eight[row, place + MATCH_BYTES - STEP])
-    key = mix(key + (bucket[row].astype(np.uint64) << np.uint64(16) | place.astype(np.uint64)))
-    _, inverse, uses = np.unique(key, return_inverse=True, return_counts=True)
-    found = uses[inverse] > 1
+    low = BEFORE - before
+    high = low + np.array([len(s) for s in strings]) - MATCH_BYTES
     first, last = np.full(n, -1), np.full(n, -1)
-    first[row[found][::-1]] = offset[found][::-1]
-    last[row[found]] = offset[found]
+    for k in range(rank.shape[1]):
+        # A run that starts up to seven bytes before a place of the cover holds its whole suffix, so equal runs tie there.
+        near = np.flatnonzero((low <= k * STEP) & (high > (k - 1) * STEP))
+        _, group, ties = np.unique(rank[near, k] * (int(bucket[-1]) + 1) + bucket[near], return_inverse=True, return_counts=True)
+        tied = ties[group] > 1
+        near, group = near[tied], group[tied].astype(np.uint64)
+        for place in range(max(0, (k - 1) * STEP + 1), k * STEP + 1) if len(near) else ():
+            inside = (low[near] <= place) & (place <= high[near])
+            row = near[inside]
+            key = mix(group[inside] + np.uint64(1))
+            for edge in (place, place + MATCH_BYTES - 2 * STEP, place + MATCH_BYTES - STEP):
+                key = mix(key ^ _eight(rows[row, edge : edge + STEP]))
+            _, same, uses = np.unique(key, return_inverse=True, return_counts=True)
+            found = row[uses[same] > 1]
+            first[found] = np.where(first[found] < 0, place - low[found], first[found])
+            last[found] = place - low[found]
     return first, last
 
 
@@ -125,7 +133,12 @@ class _Bucket:
     def spans(self) -> list[tuple[int, int, int]]:
         """(id, start, end) of what the single ones share with others; empties the bucket."""
         bucket, out = np.array(self.bucket, np.int64), []
-        several = np.flatnonzero(np.bincount(bucket)[bucket] > 1) if len(bucket) else []
+        # A run reaches far beyond its anchor on one side at least; strings that share neither side with another have no match.
+        left = [(b, 0, s[at - SIDE : at]) if at >= SIDE else None for b, at, s in zip(self.bucket, self.before, self.strings)]
+        right = [(b, 1, s[at + ANCHOR_BYTES :][:SIDE]) for b, at, s in zip(self.bucket, self.before, self.strings)]
+        uses = Counter(left) + Counter(right)
+        uses[None] = 0
+        several = [i for i, (x, y) in enumerate(zip(left, right)) if uses[x] > 1 or uses[y] > 1]
         if len(several):
             first, last = matched_spans(bucket[several], np.array(self.before)[several], [self.strings[i] for i in several])
             for i, a, b in zip(several, first, last):
@@ -179,7 +192,7 @@ def find_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_parts(batches):
+    for batch in in_parts(batches, most=PART_BYTES):
         texts, out = column_bytes(batch.column(1)), []
         for i, found in enumerate(batch.column(2).to_pylist()):
             text, spans = texts.text(i), merged(found)
