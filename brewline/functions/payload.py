@@ -24,9 +24,17 @@ def parse_payload(json_col: Column | str, schema=PAYLOAD_SCHEMA) -> Column:
 
     Keys match case-sensitively; unknown keys are ignored; absent keys and
     JSON nulls give NULL; numbers, booleans, arrays and objects come back as
-    their JSON text. Text that is not one JSON object gives all fields NULL.
+    their JSON text. Text that is not exactly one JSON object gives NULL: it is
+    parsed inside another object, so single quotes, a bare ``NaN`` or text after
+    the closing brace break the whole and its last key is missing.
     """
-    return F.from_json(_col(json_col), schema)
+    fields = schema if isinstance(schema, str) else ", ".join(f"{f.name} string" for f in schema.fields)
+    whole = F.from_json(
+        F.concat(F.lit('{"p":'), _col(json_col), F.lit(',"end":1}')), f"p struct<{fields.replace(' string', ':string')}>, end int",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    )
+    closed = F.filter(F.array(whole), lambda w: w.getField("end") == 1)
+    return F.get(F.transform(closed, lambda w: w.getField("p")), F.lit(0))
 
 
 def payload_columns(struct_col: Column | str, fields=PAYLOAD_FIELDS) -> list[Column]:
@@ -40,9 +48,9 @@ def encode_record(*cols: Column | str) -> Column:
     return F.to_json(F.struct(*[_col(c) for c in cols]), {"ignoreNullFields": "false"})
 
 
-def object_keys(json_col: Column | str) -> Column:
-    """Top-level keys of a JSON object; NULL when the text is not one object."""
-    return F.json_object_keys(_col(json_col))
+def is_object(json_col: Column | str) -> Column:
+    """True when the text is exactly one JSON object, by the rule of ``parse_payload``."""
+    return parse_payload(json_col, "state string").isNotNull()
 
 
 def is_blank(text: Column | str) -> Column:
@@ -51,18 +59,18 @@ def is_blank(text: Column | str) -> Column:
     return c.isNull() | c.rlike(r"^\s*$")
 
 
-def quality_outcome(json_col: Column | str, state_col: Column | str) -> Column:
+def quality_outcome(json_col: Column | str) -> Column:
     """One outcome per bronze row: empty, malformed, missing_state or kept.
 
-    ``state_col`` is the parsed state of the same row. A row is kept exactly
-    when its parsed state is not NULL, which is the silver rule, so the kept
-    count always equals the silver row count.
+    A row is kept exactly when its parsed state is not NULL, which is the
+    silver rule, so the kept count always equals the silver row count.
     """
     j = _col(json_col)
+    payload = parse_payload(j, "state string")
     return (
         F.when(is_blank(j), F.lit(OUTCOME_EMPTY))
-        .when(object_keys(j).isNull(), F.lit(OUTCOME_MALFORMED))
-        .when(_col(state_col).isNull(), F.lit(OUTCOME_MISSING_STATE))
+        .when(payload.isNull(), F.lit(OUTCOME_MALFORMED))
+        .when(payload.getField("state").isNull(), F.lit(OUTCOME_MISSING_STATE))
         .otherwise(F.lit(OUTCOME_KEPT))
     )
 

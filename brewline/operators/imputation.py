@@ -1,22 +1,13 @@
 """Brewery type imputation for listings whose type is missing.
 
-Two count-based classifiers, both fitted with grouped aggregates:
-
-* by state: the most frequent type among training listings of the state;
-* by city: the most frequent type of the (state, city), backing off to the
-  state's when the city has fewer than ``min_support`` training listings.
-
-The city model is used only when it beats the state model by ``min_gain``
-on a validation fold of the training ids (ids ending in '1') holding at
-least ``min_validation`` ids; the chosen model is refitted on all training
-ids and applied. Ties in
-frequency go to the smallest type; unseen states fall back to the overall
-most frequent type.
+The type predicted for a listing is the most frequent one among the training
+listings of its state, the smallest of equals; a state without training
+listings takes the most frequent type overall.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewline.session import checkpoint_root
@@ -24,50 +15,21 @@ from brewline.session import checkpoint_root
 
 def _majority(train: DataFrame, keys: list[str]) -> DataFrame:
     counts = train.groupBy(*keys, "brewery_type").agg(F.count(F.lit(1)).alias("n"))
-    best = counts.groupBy(*keys).agg(
-        F.min_by("brewery_type", F.struct((-F.col("n")).alias("neg"), F.col("brewery_type"))).alias("pred"),
-        F.sum("n").alias("support"),
-    )
-    return best
-
-
-def _predict(train: DataFrame, rows: DataFrame, use_city: bool, min_support: int) -> DataFrame:
-    overall = _majority(train.withColumn("_all", F.lit(1)), ["_all"]).first()
-    by_state = _majority(train, ["state"]).select("state", F.col("pred").alias("p_state"))
-    out = rows.join(by_state, "state", "left")
-    pred: Column = F.coalesce(F.col("p_state"), F.lit(overall["pred"] if overall else None))
-    if use_city:
-        by_city = _majority(train, ["state", "city"]).where(F.col("support") >= min_support)
-        out = out.join(by_city.select("state", "city", F.col("pred").alias("p_city")), ["state", "city"], "left")
-        pred = F.coalesce("p_city", pred)
-    return out.withColumn("predicted_type", pred)
-
-
-def _accuracy(pred: DataFrame) -> float:
-    r = pred.agg(F.avg((F.col("predicted_type") == F.col("brewery_type")).cast("double"))).first()[0]
-    return r or 0.0
+    order = F.struct((-F.col("n")).alias("neg"), F.col("brewery_type"))
+    return counts.groupBy(*keys).agg(F.min_by("brewery_type", order).alias("pred"))
 
 
-def impute_types(latest: DataFrame, min_support: int = 3, min_gain: float = 0.02, min_validation: int = 200) -> DataFrame:
+def impute_types(latest: DataFrame) -> DataFrame:
     """Predicted type per id with a missing type, and per held-out labelled id.
 
     ``latest`` has one standardized row per id. Labelled ids whose last
     character is '0' are held out of training and predicted as a check.
     """
-    # one row per listing, read by every fit and prediction below: computed once
+    # one row per listing, read by every count below: computed once
     checkpoint_root(latest.sparkSession)
-    rows = latest.select("id", "state", "city", "brewery_type").checkpoint()
-    labelled = rows.where(F.col("brewery_type").isNotNull())
-    held = F.col("id").endswith("0")
-    train = labelled.where(~held)
-    fit = train.where(~F.col("id").endswith("1"))
-    valid = train.where(F.col("id").endswith("1"))
-    n_valid = valid.count()
-    use_city = False
-    if n_valid >= min_validation:
-        city_acc = _accuracy(_predict(fit, valid, True, min_support))
-        state_acc = _accuracy(_predict(fit, valid, False, min_support))
-        use_city = city_acc >= state_acc + min_gain
-    targets = rows.where(F.col("brewery_type").isNull() | held).withColumn("held_out", F.col("brewery_type").isNotNull())
-    pred = _predict(train, targets, use_city, min_support)
-    return pred.select("id", "predicted_type", "held_out")
+    rows = latest.select("id", "state", "brewery_type").checkpoint()
+    known, held = F.col("brewery_type").isNotNull(), F.col("id").endswith("0")
+    train = rows.where(known & ~held)
+    overall = _majority(train, []).first()
+    targets = rows.where(~known | held).join(_majority(train, ["state"]), "state", "left")
+    return targets.select("id", F.coalesce("pred", F.lit(overall["pred"] if overall else None)).alias("predicted_type"), known.alias("held_out"))

@@ -13,14 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewline.functions import cleaning
-from brewline.functions.payload import OUTCOME_KEPT, json_type, parse_payload, quality_outcome
+from brewline.functions.payload import OUTCOME_KEPT, is_object, json_type, parse_payload, quality_outcome
 from brewline.operators.curation import SILVER_ROWS_SQL, parse_envelopes
 from brewline.schemas import PAYLOAD_FIELDS
 
 def with_outcome(bronze: DataFrame) -> DataFrame:
     """Bronze rows with their quality ``outcome``."""
-    state = parse_payload("json_str", "state string").getField("state")
-    return bronze.withColumn("outcome", quality_outcome("json_str", state))
+    return bronze.withColumn("outcome", quality_outcome("json_str"))
 
 
 def quality_report(bronze: DataFrame) -> DataFrame:
@@ -47,8 +46,8 @@ def quarantine(bronze: DataFrame) -> DataFrame:
 
 def payload_field_profile(bronze: DataFrame) -> DataFrame:
     """Per top-level payload key and JSON type: how many objects carry it."""
-    v = F.try_parse_json("json_str")
-    objects = bronze.select(v.alias("v")).where(F.upper(F.schema_of_variant("v")).startswith("OBJECT"))
+    bronze.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    objects = bronze.where(is_object("json_str")).select(F.try_parse_json("json_str").alias("v"))
     entries = objects.select(F.explode(F.col("v").cast("map<string,variant>")).alias("field", "value"))
     out = entries.groupBy("field", json_type("value").alias("json_type")).agg(F.count(F.lit(1)).alias("rows"))
     return out.withColumn("expected", F.col("field").isin(*PAYLOAD_FIELDS))
@@ -91,7 +90,7 @@ def null_rate_by_field(silver: DataFrame) -> DataFrame:
     wide = silver.agg(*aggs)
     pairs = ", ".join(f"'{f}', n_{f}, b_{f}" for f in PAYLOAD_FIELDS)
     long = wide.selectExpr("rows", f"stack({len(PAYLOAD_FIELDS)}, {pairs}) AS (field, null_rows, blank_rows)")
-    share = (F.col("null_rows") + F.col("blank_rows")) / F.col("rows")
+    share = F.try_divide(F.col("null_rows") + F.col("blank_rows"), F.col("rows"))
     return long.select("field", "rows", "null_rows", "blank_rows", share.alias("null_share"))
 
 

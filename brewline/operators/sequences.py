@@ -112,3 +112,14 @@ def with_next(
     last = F.col("_seq_rn") == 1
     d = d.withColumns({prefix + c: F.when(last, F.col("_seq_carry")[c]).otherwise(F.col(prefix + c)) for c in cols})
     return d.drop("_seq_rn", "_seq_carry", _B)
+
+
+def in_reach(df: DataFrame, at: str, reach: int) -> DataFrame:
+    """Put each row in its time bucket (``own`` true) and, as context, in the next one.
+
+    All rows at most ``reach`` before a row then share its ``bucket``, and no
+    bucket holds more than two reaches of time.
+    """
+    b = F.floor(F.col(at) / reach)
+    places = F.array(F.struct(b.alias("bucket"), F.lit(True).alias("own")), F.struct((b + 1).alias("bucket"), F.lit(False).alias("own")))
+    return df.select("*", F.inline(places))

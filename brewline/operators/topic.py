@@ -8,23 +8,21 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brewline.functions.payload import object_keys, parse_payload, utf8_text
-from brewline.operators.sequences import day_bucket, with_last_seen, with_previous
+from brewline.functions.payload import is_object, parse_payload, utf8_text
+from brewline.operators.sequences import day_bucket, in_reach, with_last_seen
 
 # Two deliveries of the same key and value this close together count as a re-send.
 RESEND_WINDOW = dt.timedelta(minutes=10)
 
-# Offsets per bucket when scanning a partition in offset order.
-OFFSET_BUCKET = 1_000_000
 
 
 def decoded(messages: DataFrame) -> DataFrame:
     """Messages with ``text`` (the value if valid UTF-8) and ``is_object``."""
     text = utf8_text("value")
-    return messages.withColumn("text", text).withColumn("is_object", object_keys("text").isNotNull())
+    return messages.withColumn("text", text).withColumn("is_object", is_object("text"))
 
 
 def message_decode_failures(messages: DataFrame) -> DataFrame:
@@ -91,23 +89,22 @@ def topic_resends(messages: DataFrame, window: dt.timedelta = RESEND_WINDOW) ->
     """Records repeating the key and non-NULL value of an earlier record of
     their partition at most ``window`` before.
 
-    The earlier record is the previous one with the same content in offset
-    order; records are scanned per (partition, key, value) in offset buckets,
-    so one frequently repeated payload does not load a single task.
+    The earlier record is the nearest one in offset order that is stamped in
+    that reach, whatever stands between. Records meet per content and time
+    bucket, so one frequently repeated payload does not load a single task.
     """
-    rows = messages.where(F.col("value").isNotNull()).select("partition", "offset", "key", "value", "timestamp")
-    d = with_previous(
-        rows,
-        ["partition", "key", "value"],
-        ["offset"],
-        ["offset", "timestamp"],
-        F.floor(F.col("offset") / F.lit(OFFSET_BUCKET)),
-    )
-    lag_ms = F.floor((F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")) / F.lit(1000)).cast("bigint")
-    limit_ms = window // dt.timedelta(milliseconds=1)
-    d = d.withColumn("lag_ms", lag_ms)
-    hit = F.col("prev_offset").isNotNull() & (F.col("lag_ms") >= 0) & (F.col("lag_ms") <= limit_ms)
-    return d.where(hit).select("partition", "offset", F.col("prev_offset").alias("original_offset"), "lag_ms")
+    rows = messages.where(F.col("value").isNotNull()).select("partition", "offset", "key", "value", F.unix_micros("timestamp").alias("at"))
+    reach = window // dt.timedelta(microseconds=1)
+    near = Window.partitionBy("partition", "key", "value", "bucket").orderBy("at").rangeBetween(-reach, 0)
+    d = in_reach(rows, "at", reach).withColumn("copies", F.collect_list(F.struct("offset", "at")).over(near)).where("own")
+    d = d.withColumn("first", F.array_max(F.filter("copies", lambda c: c.getField("offset") < F.col("offset")))).where(F.col("first").isNotNull())
+    return d.select("partition", "offset", F.col("first.offset").alias("original_offset"), F.floor((F.col("at") - F.col("first.at")) / 1000).cast("bigint").alias("lag_ms"))
+
+
+def without_resends(messages: DataFrame) -> DataFrame:
+    """Every record that is not a re-send: partition, offset, key, value."""
+    resent = topic_resends(messages).select("partition", "offset")
+    return messages.join(resent, ["partition", "offset"], "left_anti").select("partition", "offset", "key", "value")
 
 
 def keyed_messages(bronze: DataFrame) -> DataFrame:
@@ -117,7 +114,7 @@ def keyed_messages(bronze: DataFrame) -> DataFrame:
     Only payloads that are one JSON object are records; empty and broken
     payloads are not published.
     """
-    records = bronze.where(object_keys("json_str").isNotNull())
+    records = bronze.where(is_object("json_str"))
     key = F.coalesce(parse_payload("json_str", "id string").getField("id"), F.lit(""))
     return records.select(key.alias("key"), F.col("json_str").alias("value"), "ts_ingestion")
 

@@ -73,7 +73,7 @@ def bronze_to_silver_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver from all of bronze and return the table as written."""
     paths = jobs.LakePaths(workspace(spark, "silver_full"))
     jobs.load_silver_full(spark, bronze(spark, data_dir), paths.silver)
-    return tables.read_silver(spark, paths.silver)
+    return tables.silver_or_empty(spark, paths.silver)
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = jobs.LakePaths(workspace(spark, "silver_to_gold"))
     jobs.load_silver_full(spark, bronze(spark, data_dir), paths.silver)
     jobs.publish_gold(spark, paths.silver, paths.gold)
-    return tables.read_gold(spark, paths.gold)
+    return tables.gold_or_empty(spark, paths.gold)
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -509,16 +509,18 @@ def _bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.read_stream(spark, stream_path(data_dir, "listing_envelopes"), ENVELOPE_SCHEMA)
 
 
-def curate_stream(spark: SparkSession, data_dir: str, dedupe_within: str | None = None) -> DataFrame:
+def curate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze streamed into silver (state-partitioned file sink), read back."""
     root = workspace(spark, "curate_stream")
-    streams.run(streams.curate_stream(_bronze_stream(spark, data_dir), f"{root}/silver", f"{root}/checkpoint", dedupe_within))
-    return tables.read_silver(spark, f"{root}/silver")
+    streams.run(streams.curate_stream(_bronze_stream(spark, data_dir), f"{root}/silver", f"{root}/checkpoint"))
+    return tables.silver_or_empty(spark, f"{root}/silver")
 
 
 def curate_stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze streamed into silver, dropping identical redeliveries within a day."""
-    return curate_stream(spark, data_dir, dedupe_within="1 day")
+    """Bronze streamed into silver, without deliveries that repeat a payload delivered in the day before."""
+    root = workspace(spark, "curate_stream_dedupe")
+    streams.run(streams.deliveries_stream(_bronze_stream(spark, data_dir), f"{root}/silver", f"{root}/checkpoint"))
+    return streams.first_deliveries(spark, f"{root}/silver", dt.timedelta(days=1))
 
 
 def topic_to_bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -570,8 +572,8 @@ def stream_topic_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message stream without producer re-sends."""
     root = workspace(spark, "stream_topic_dedupe")
     msgs = streams.read_stream(spark, stream_path(data_dir, "listing_messages"), MESSAGE_SCHEMA)
-    streams.run(streams.topic_dedupe_stream(msgs, f"{root}/kept", f"{root}/checkpoint"))
-    return spark.read.schema(streams.KEPT_SCHEMA).parquet(f"{root}/kept")
+    streams.run(streams.topic_dedupe_stream(msgs, f"{root}/messages", f"{root}/checkpoint"))
+    return topic.without_resends(streams.read_messages(spark, f"{root}/messages"))
 
 
 def stream_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:

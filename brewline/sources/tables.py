@@ -90,6 +90,12 @@ def try_read_silver(spark: SparkSession, path: str, schema=SILVER_SCHEMA) -> Dat
         raise
 
 
+def silver_or_empty(spark: SparkSession, path: str) -> DataFrame:
+    """Silver at ``path``; no rows when no load has written any."""
+    silver = try_read_silver(spark, path)
+    return spark.createDataFrame([], SILVER_SCHEMA).select(*SILVER_COLUMNS) if silver is None else silver
+
+
 def write_gold(df: DataFrame, path: str) -> None:
     """Replace the unpartitioned gold table."""
     df.write.mode("overwrite").parquet(path)
@@ -107,7 +113,15 @@ def try_read_gold(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+_GOLD_READ_SCHEMA = T.StructType(list(GOLD_SCHEMA.fields) + [T.StructField("position", T.IntegerType(), True)])
+
+
 def read_gold(spark: SparkSession, path: str) -> DataFrame:
     """Read gold with its schema (``position`` included when present)."""
-    schema = T.StructType(list(GOLD_SCHEMA.fields) + [T.StructField("position", T.IntegerType(), True)])
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(_GOLD_READ_SCHEMA).parquet(path)
+
+
+def gold_or_empty(spark: SparkSession, path: str) -> DataFrame:
+    """Gold at ``path``; no rows when none was ever written."""
+    gold = try_read_gold(spark, path)
+    return spark.createDataFrame([], _GOLD_READ_SCHEMA) if gold is None else gold

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from brewline.operators import cube as cube_ops
@@ -229,3 +230,31 @@ def test_jsonl_bronze_reader_edge_cases(spark, scratch):
     assert stamps['{"state": "B"}'] == dt.datetime(2026, 1, 1, 0, 0, 1)
     assert stamps['{"state": "C"}'] is None
     assert sum(1 for r in rows if r["json_str"] is None and r["ts_ingestion"] is None) == 1
+
+
+def test_gold_catches_up_after_a_failed_gold_step(spark, scratch, monkeypatch):
+    # made-up deliveries, one new one per run
+    def bronze(n):
+        rows = [('{"state": "S", "brewery_type": "micro"}', dt.datetime(2026, 1, 1 + i)) for i in range(n)]
+        return spark.createDataFrame(rows, "json_str string, ts_ingestion timestamp")
+
+    paths, publish = jobs.LakePaths(f"{scratch}/lake"), jobs.publish_gold
+    jobs.incremental_refresh(spark, bronze(1), paths, 1)
+    monkeypatch.setattr(jobs, "publish_gold", lambda *a: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        jobs.incremental_refresh(spark, bronze(2), paths, 2)
+    monkeypatch.setattr(jobs, "publish_gold", publish)
+    gold = jobs.incremental_refresh(spark, bronze(2), paths, 3)
+    assert gold.agg({"brewery_count": "max"}).first()[0] == 2
+    assert spark.read.parquet(f"{paths.rankings}/by_type").count() == 1
+
+
+def test_queries_on_a_feed_without_usable_rows(spark, scratch):
+    # made-up broken payloads
+    rows = [("<html>502</html>", dt.datetime(2026, 1, 1)), (None, dt.datetime(2026, 1, 2))]
+    spark.createDataFrame(rows, "json_str string, ts_ingestion timestamp").write.parquet(f"{scratch}/listing_envelopes.parquet")
+    for query in (q.bronze_to_silver_full, q.silver_to_gold, q.full_refresh, q.current_listings_upsert, q.curate_stream_dedupe):
+        assert query(spark, scratch).count() == 0, query.__name__
+    assert {r["layer"]: r["rows"] for r in q.layer_row_counts(spark, scratch).collect()} == {
+        "bronze_read": 2, "silver_written": 0, "silver_read": 0, "gold_written": 0}
+    assert [r["null_share"] for r in q.null_rate_by_field(spark, scratch).collect()] == [None] * 12

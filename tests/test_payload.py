@@ -16,6 +16,10 @@ CASES = [
     ('{"state": "Oh', "malformed"),
     ('[{"state": "Ohio"}]', "malformed"),
     ("null", "malformed"),
+    ('{"state": "Ohio"} junk', "malformed"),
+    ('{"state": "Ohio"}{"state": "Ohio"}', "malformed"),
+    ("{'state': 'Ohio'}", "malformed"),
+    ('{"state": "Ohio", "latitude": NaN}', "malformed"),
     ("<html>502 Bad Gateway</html>", "malformed"),
     ("   ", "empty"),
     ("", "empty"),
@@ -25,8 +29,7 @@ CASES = [
 
 def test_quality_outcomes(spark):
     df = spark.createDataFrame([(j,) for j, _ in CASES], "json_str string")
-    state = parse_payload("json_str").getField("state")
-    got = [r[0] for r in df.select(quality_outcome("json_str", state)).collect()]
+    got = [r[0] for r in df.select(quality_outcome("json_str")).collect()]
     assert got == [o for _, o in CASES]
 
 
