@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewline.llm import decontamination, exact_dedup, jaccard, language, mixing, passages, quality, suffixes, toxicity
+from brewline.llm import decontamination, exact_dedup, jaccard, language, mixing, passages, quality, scoring, suffixes, toxicity
 from brewline.session import table_path
 
 
@@ -77,3 +77,9 @@ def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes of each document stand in strings of 400 bytes or more that occur elsewhere too, and what stays."""
     kept = suffixes.remove_repeated_bytes(_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each document under a model that learned from six folds in seven."""
+    scored = scoring.score_texts(_table(spark, data_dir, "documents"), _fold(7) != 2)
+    return scored.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
