@@ -53,14 +53,14 @@ def fit_ordinal(x: np.ndarray, grade: np.ndarray, weight: np.ndarray, grades: in
     for step in range(1, steps + 1):
         gaps = np.exp(beta[n + 1 :])
         thresholds = beta[n] + np.concatenate(([0.0], np.cumsum(gaps)))
-        above = np.concatenate((np.ones((len(x), 1)), sigmoid((x @ beta[:n])[:, None] - thresholds), np.zeros((len(x), 1))), 1)
+        above = np.concatenate((np.ones((len(x), 1)), sigmoid((x @ beta[:n].astype(x.dtype))[:, None] - thresholds), np.zeros((len(x), 1))), 1)
         slope = above * (1 - above)
         rows = np.arange(len(x))
         chance = np.maximum(above[rows, grade] - above[rows, grade + 1], 1e-9)
         low, high = weight * slope[rows, grade] / chance, weight * slope[rows, grade + 1] / chance
         by_threshold = np.array([low[grade == k + 1].sum() - high[grade == k].sum() for k in range(grades)]) / len(x)
         gradient = np.concatenate((
-            -(x.T @ (low - high)) / len(x) + 1e-4 * beta[:n],
+            -(x.T @ (low - high).astype(x.dtype)) / len(x) + 1e-4 * beta[:n],
             [by_threshold.sum()], [by_threshold[k + 1 :].sum() * gaps[k] for k in range(grades - 1)],
         ))
         first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
