@@ -8,6 +8,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Most labelled documents that a classifier learns from.
+LABELLED_ROWS = 200_000
+
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
@@ -47,13 +50,28 @@ def fit_logistic(margins: np.ndarray, positive: np.ndarray, weight: np.ndarray,
     return float(beta[0]), float(beta[1])
 
 
+def some_rows(id_col: Column, share: float | Column, salt: int) -> Column:
+    """True for about this share of the ids; the same ids each time, other ones for each salt."""
+    return F.pmod(F.xxhash64(id_col, F.lit(salt)), F.lit(1 << 40)) < share * F.lit(1 << 40)
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", most: int = LABELLED_ROWS) -> DataFrame:
+    """(id, text, label) of the documents that ``labels`` (id, label) names, or of about ``most`` of them where there are more.
+
+    The ids of the labels, a few MB at most, go to every task, so no text is shuffled.
+    """
+    chosen = labels.where(some_rows(F.col("id"), min(1.0, most / max(1, labels.count())), 23))
+    return docs.select(F.col(id_col).alias("own_id"), F.col(text_col).alias("text")).join(
+        F.broadcast(chosen), F.col("own_id") == F.col("id")).select("id", "text", "label")
+
+
 def drawn(id_col: Column, label: Column, counts: dict, most: int) -> Column:
     """True for about ``most`` rows, shared evenly between the labels; the same rows each time."""
     each = most / max(1, len(counts))
     if not counts:
         return F.lit(False)
     shares = F.create_map(*[x for k, n in counts.items() for x in (F.lit(k), F.lit(min(1.0, each / n)))])
-    return F.pmod(F.xxhash64(id_col, F.lit(17)), F.lit(1 << 20)) < F.element_at(shares, label) * (1 << 20)
+    return some_rows(id_col, F.element_at(shares, label), 17)
 
 
 def label_counts(rows: DataFrame, label: str) -> dict:

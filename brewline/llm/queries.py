@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewline.llm import decontamination, exact_dedup, jaccard, language, mixing, passages, quality, scoring, suffixes, toxicity
+from brewline.llm.linear import labelled_texts
 from brewline.session import table_path
 
 
@@ -49,17 +50,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is of good quality, learned from three folds in four of the labels."""
     docs = _table(spark, data_dir, "documents")
     labels = _table(spark, data_dir, "labels").where(_fold(4) != 2).select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
-    labelled = docs.select("doc_id", "text").join(labels, F.col("doc_id") == F.col("id")).select("id", "text", "label")
-    found = quality.score_quality(docs, quality.fit_quality(labelled))
+    found = quality.score_quality(docs, quality.fit_quality(labelled_texts(docs, labels)))
     return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= quality.GOOD).cast("int").alias("predicted"))
 
 
 def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The expected toxicity grade of each document, learned from all labels."""
+    """The expected toxicity grade of each document, learned from the labels."""
     docs = _table(spark, data_dir, "documents")
     labels = _table(spark, data_dir, "labels").select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
-    labelled = docs.select("doc_id", "text").join(labels, F.col("doc_id") == F.col("id")).select("id", "text", "label")
-    return toxicity.score_severity(docs, toxicity.fit_severity(labelled))
+    return toxicity.score_severity(docs, toxicity.fit_severity(labelled_texts(docs, labels)))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
