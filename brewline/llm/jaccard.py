@@ -4,7 +4,9 @@ Sets of nearly equal size differ in a bounded number of shingles when they are
 similar enough. The shingle domain is cut into more parts than that, so two
 similar sets agree on a whole part, and one signature per part finds them
 (Arasu, Ganti, Kaushik, "Efficient Exact Set-Similarity Joins"). Sets that
-share a signature are then compared in full.
+share a signature are then compared in full. Where many share one, a first
+pass links most of them through few comparisons; a second pass finds all other
+links between groups by the rarest shingles of their sets.
 """
 
 from __future__ import annotations
@@ -125,7 +127,11 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of sets with one signature, from rows in order: each set with the first one and with the one before it."""
+    """Pairs of sets with one signature, from rows in order: each set with the first one and with the one before it.
+
+    ``crowded`` marks the pairs from the third set on. They connect all sets of
+    their signature, some of which have not met each other.
+    """
     last = head = before = None
     for batch in batches:
         signature, code = (batch.column(k).to_numpy() for k in (0, 1))
@@ -139,10 +145,11 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if last is not None:
             first[signature == last] = head
         other = np.flatnonzero(~new & (np.concatenate(([code[0]], code[:-1])) != code))
-        pairs = np.concatenate((np.stack([first[other], code[other]], 1), np.stack([code[other - 1], code[other]], 1)))
+        crowded = code[other - 1] != first[other]
+        pairs = np.concatenate((np.stack([first[other], code[other], crowded], 1), np.stack([code[other - 1], code[other], crowded], 1)))
         pairs = np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
         last, head, before = signature[-1], first[-1], code[-1]
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(pairs[:, 2] > 0)], names=["a", "b", "crowded"])
 
 
 def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,22 +184,16 @@ def _sets(table) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch
     return read
 
 
-def similar_sets(texts: DataFrame, classes: DataFrame) -> DataFrame:
-    """(a, b) fingerprints of similar, unequal shingle sets: enough pairs to connect all that are linked.
-
-    Many sets may share a signature. There each is compared with the first and
-    with its neighbour, in an order that is the same for all signatures.
-    """
-    signed = texts.mapInArrow(_sign, "signature long, print long").repartition("signature").sortWithinPartitions("signature", "print")
-    pairs = signed.mapInArrow(_meet, "a long, b long").distinct()
+def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs with their sizes, without those whose sizes or sketches rule out that they are similar."""
     for side in ("a", "b"):
         pairs = pairs.join(classes.select(F.col("print").alias(side), F.col("size").alias(f"size_{side}"), F.col("sketch").alias(f"sketch_{side}")), side)
     alike = pairs.where(100 * F.least("size_a", "size_b") >= PERCENT * F.greatest("size_a", "size_b"))
-    alike = alike.select("a", "b", "size_a", "size_b", "sketch_a", "sketch_b").mapInArrow(_promising, "a long, b long, size_a long, size_b long")
-    pairs = stored(alike, "similar_candidates")
-    places = pairs.select(F.explode(F.array("a", "b")).alias("print")).select(F.shiftrightunsigned("print", 38).alias("place"))
-    table = texts.sparkSession.sparkContext.broadcast(bit_table(places))
-    sets = stored(texts.mapInArrow(_sets(table), "print long, shingles array<long>").dropDuplicates(["print"]), "candidate_sets")
+    return alike.select("a", "b", "size_a", "size_b", "sketch_a", "sketch_b").mapInArrow(_promising, "a long, b long, size_a long, size_b long")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs that are similar by the shingles of both sets."""
     both = F.size(F.array_intersect("x", "y"))
     return (
         pairs.join(sets.select(F.col("print").alias("a"), F.col("shingles").alias("x")), "a")
@@ -201,6 +202,76 @@ def similar_sets(texts: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
+def _read_sets(texts: DataFrame, prints: DataFrame) -> DataFrame:
+    """The shingles of each set in ``prints``, and of few others."""
+    places = prints.select(F.shiftrightunsigned("print", 38).alias("place"))
+    table = texts.sparkSession.sparkContext.broadcast(bit_table(places))
+    return texts.mapInArrow(_sets(table), "print long, shingles array<long>").dropDuplicates(["print"])
+
+
+def _groups(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """(print, size, component) of each set."""
+    reached = connected_components(links).withColumnRenamed("id", "print")
+    return classes.select("print", "size").join(reached, "print", "left").select("print", "size", F.coalesce("component", "print").alias("component"))
+
+
+def _links_between(texts: DataFrame, classes: DataFrame, opened: DataFrame) -> DataFrame:
+    """All pairs of similar sets in different components of ``opened``.
+
+    Only shingles that occur in several components can be common to such a
+    pair. With the others first and then the rarest, the first common shingle
+    of two similar sets stands so early in both that enough may follow it.
+    Sets are told apart by size and place of a shingle before any two of them
+    meet, so a passage that many share brings no pairs by itself.
+    """
+    sets = stored(_read_sets(texts, opened).join(opened, "print"), "open_sets")
+    each = sets.select("print", "size", "component", F.explode("shingles").alias("shingle"))
+    spread = each.groupBy("shingle").agg(F.count("*").alias("uses"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    listed = each.join(spread.select("shingle", "uses"), "shingle").groupBy("print", "size", "component").agg(
+        F.sort_array(F.collect_list(F.struct("uses", "shingle")))["shingle"].alias("shingles"))
+    listed = stored(listed.where(100 * F.size("shingles") >= PERCENT * F.col("size")), "spread_shingles")
+
+    early = listed.select("print", "size", "component", (F.col("size") - F.size("shingles")).alias("others"), F.posexplode("shingles").alias("at", "shingle"))
+    early = early.withColumn("left", F.col("size") - F.col("others") - F.col("at")).where(100 * F.col("left") >= PERCENT * F.col("size"))
+    early = stored(early.select("shingle", "size", "left", "component", "print"), "early_shingles")
+    kinds = early.groupBy("shingle", "size", "left").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    one, two = (kinds.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in kinds.columns[1:])) for side in ("a", "b"))
+    most = F.least("left_a", "left_b")
+    meeting = one.join(two, "shingle").where(
+        (F.struct("size_a", "left_a") <= F.struct("size_b", "left_b")) & (F.least("low_a", "low_b") < F.greatest("high_a", "high_b"))
+        & (100 * most >= PERCENT * (F.col("size_a") + F.col("size_b") - most))).select("shingle", "size_a", "left_a", "size_b", "left_b")
+    for side in ("a", "b"):
+        members = early.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("size", "left", "component")), F.col("print").alias(side))
+        meeting = meeting.join(members, ["shingle", f"size_{side}", f"left_{side}"])
+    pairs = meeting.where("component_a != component_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return _similar(stored(_likely(pairs, classes), "open_candidates"), listed)
+
+
+def similar_groups(texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """(print, component) of each set: the sets it can reach through similar ones have the same component.
+
+    Many sets may share a signature. There each is compared with the first and
+    with its neighbour. Components that still share a signature after that are
+    searched for all similar pairs between them.
+    """
+    signed = texts.mapInArrow(_sign, "signature long, print long").repartition("signature").sortWithinPartitions("signature", "print")
+    met = stored(signed.mapInArrow(_meet, "a long, b long, crowded boolean").groupBy("a", "b").agg(F.max("crowded").alias("crowded")), "signature_pairs")
+    pairs = stored(_likely(met, classes), "similar_candidates")
+    sets = stored(_read_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("print"))), "candidate_sets")
+    groups = stored(_groups(classes, _similar(pairs, sets)), "similar_groups")
+
+    apart = met.where("crowded")
+    for side in ("a", "b"):
+        apart = apart.join(groups.select(F.col("print").alias(side), F.col("component").alias(f"in_{side}")), side)
+    apart = apart.where("in_a != in_b").select(F.explode(F.array("in_a", "in_b")).alias("component")).distinct()
+    opened = stored(groups.join(apart, "component", "left_semi").select("print", "size", "component"), "open_groups")
+    links = _links_between(texts, classes, opened)
+    for side in ("a", "b"):
+        links = links.join(opened.select(F.col("print").alias(side), F.col("component").alias(f"in_{side}")), side)
+    joined = connected_components(links.select(F.col("in_a").alias("a"), F.col("in_b").alias("b"))).select(F.col("id").alias("component"), F.col("component").alias("whole"))
+    return groups.join(joined, "component", "left").select("print", F.coalesce("whole", "component").alias("component"))
+
+
 def find_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: id, n_shingles and component_id, the least id it can reach through similar documents, itself included.
 
@@ -212,9 +283,7 @@ def find_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     text = F.coalesce(F.col(text_col), F.lit("")).alias("text")
     measured = stored(docs.select(F.col(id_col).alias("id"), text).mapInArrow(_measure, f"id {id_type}, size long, print long, sketch binary"), "shingle_sets")
     classes = measured.where("size > 0").groupBy("print").agg(F.min("id").alias("least"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
-    links = similar_sets(docs.select(text), classes)
-    reached = connected_components(links)
-    group = classes.join(reached, F.col("print") == F.col("id"), "left").select("print", "least", F.coalesce("component", "print").alias("component"))
+    group = classes.select("print", "least").join(similar_groups(docs.select(text), classes), "print")
     least = group.groupBy("component").agg(F.min("least").alias("component_id"))
     named = group.join(least, "component").select(F.col("print").alias("p"), "component_id")
     return measured.join(named, (F.col("print") == F.col("p")) & (F.col("size") > 0), "left").select(
