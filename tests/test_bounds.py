@@ -2,12 +2,13 @@
 within their stated bounds, or against the rows they must come from."""
 
 import json
+from collections import Counter
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from brewline.operators import imputation, reports, snapshots
+from brewline.operators import reports, snapshots
 from brewline.operators.curation import SILVER_ROWS_SQL
 from brewline.plans import queries as q
 from brewline.schemas import PAYLOAD_FIELDS
@@ -84,8 +85,11 @@ def test_imputation_at_least_state_majority(spark, sf001):
     train = latest.where(F.col("brewery_type").isNotNull() & ~F.col("id").endswith("0"))
     seen = {r[0] for r in train.select("brewery_type").distinct().collect()}
     assert all(r["predicted_type"] in seen for r in rows)
-    test_rows = latest.where(F.col("brewery_type").isNotNull() & F.col("id").endswith("0"))
-    baseline = imputation._accuracy(imputation._predict(train, test_rows, False, 3))
+    uses, state = {}, dict(latest.select("id", "state").collect())
+    for s, t in train.select("state", "brewery_type").collect():
+        uses.setdefault(s, Counter())[t] += 1
+    most = {s: min(c, key=lambda t: (-c[t], t)) for s, c in uses.items()}
+    baseline = sum(most.get(state[i]) == labels[i] for i in held) / max(1, len(held))
     acc = sum(r["predicted_type"] == labels[r["id"]] for r in rows if r["held_out"]) / max(1, len(held))
     assert acc >= baseline - 1e-12
 
