@@ -94,7 +94,9 @@ class LanguageModel:
     languages: dict[str, PairwiseModel]
 
     def predict(self, texts: Bytes) -> tuple[list[str], np.ndarray]:
-        """Language and score of each text; a text without a letter is ``und`` with score 0."""
+        """Language and score of each text; a text without a letter is ``und`` with score 0, and so is every text if no language is known."""
+        if not self.families.classes:
+            return [UNKNOWN] * len(texts.starts), np.zeros(len(texts.starts))
         vectors = profiles(texts)
         place, score = self.families.predict(vectors)
         names = np.full(len(vectors), UNKNOWN, object)

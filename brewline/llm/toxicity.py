@@ -86,7 +86,7 @@ class SeverityModel:
         row, place, uses = features(texts)
         known = self.column[place] >= 0
         pull = np.bincount(row[known], self.weights[self.column[place[known]]] * np.log1p(uses[known]), minlength=len(texts.starts))
-        pull += self.weights[-1] * _length(texts.ends - texts.starts)
+        pull = pull + self.weights[-1] * _length(texts.ends - texts.starts)  # counts without any marker are whole numbers
         return sigmoid(pull[:, None] - self.thresholds)
 
 
