@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewline.llm import decontamination, exact_dedup, jaccard, language, mixing, passages, quality, scoring, suffixes, toxicity
+from brewline.llm import decontamination, exact_dedup, infill, jaccard, language, mixing, passages, quality, scoring, simhash, suffixes, toxicity
 from brewline.llm.linear import labelled_texts
 from brewline.session import table_path
 
@@ -82,3 +82,15 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of each document under a model that learned from six folds in seven."""
     scored = scoring.score_texts(_table(spark, data_dir, "documents"), _fold(7) != 2)
     return scored.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most four bits, directly or through others."""
+    return simhash.find_near_copies(_table(spark, data_dir, "documents"))
+
+
+def infill_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut and rearranged for fill-in-the-middle training, with digests of the example and of the text rebuilt from it."""
+    made = infill.fill_in_middle(_table(spark, data_dir, "documents"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(infill.restored(), 256).alias("restored_sha256"))
