@@ -26,14 +26,18 @@ def parse_payload(json_col: Column | str, schema=PAYLOAD_SCHEMA) -> Column:
     JSON nulls give NULL; numbers, booleans, arrays and objects come back as
     their JSON text. Text that is not exactly one JSON object gives NULL: it is
     parsed inside another object, so single quotes, a bare ``NaN`` or text after
-    the closing brace break the whole and its last key is missing.
+    the closing brace break the whole and its last key is missing. Only further
+    keys of that other object could follow; as an item of an array they break it.
     """
     fields = schema if isinstance(schema, str) else ", ".join(f"{f.name} string" for f in schema.fields)
     whole = F.from_json(
         F.concat(F.lit('{"p":'), _col(json_col), F.lit(',"end":1}')), f"p struct<{fields.replace(' string', ':string')}>, end int",
         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
-    closed = F.filter(F.array(whole), lambda w: w.getField("end") == 1)
+    text = F.rtrim(_col(json_col))
+    one_brace = F.instr(text, "}") == F.length(text)  # nothing can follow, as in nearly all payloads
+    alone = one_brace | (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+    closed = F.filter(F.array(whole), lambda w: (w.getField("end") == 1) & alone)
     return F.get(F.transform(closed, lambda w: w.getField("p")), F.lit(0))
 
 
@@ -66,10 +70,14 @@ def quality_outcome(json_col: Column | str) -> Column:
     silver rule, so the kept count always equals the silver row count.
     """
     j = _col(json_col)
-    payload = parse_payload(j, "state string")
+    parsed = F.array(parse_payload(j, "state string"))  # read once, in the lambda below
+    return F.when(is_blank(j), F.lit(OUTCOME_EMPTY)).otherwise(F.get(F.transform(parsed, payload_outcome), F.lit(0)))
+
+
+def payload_outcome(payload: Column) -> Column:
+    """Outcome of a parsed payload whose text was not blank."""
     return (
-        F.when(is_blank(j), F.lit(OUTCOME_EMPTY))
-        .when(payload.isNull(), F.lit(OUTCOME_MALFORMED))
+        F.when(payload.isNull(), F.lit(OUTCOME_MALFORMED))
         .when(payload.getField("state").isNull(), F.lit(OUTCOME_MISSING_STATE))
         .otherwise(F.lit(OUTCOME_KEPT))
     )

@@ -21,7 +21,7 @@ from brewline.functions.payload import parse_payload
 from brewline.operators import cube as cube_ops
 from brewline.operators import fetch_log, imputation, listings, matching, quality, reports, run_log, snapshots, topic
 from brewline.operators.curation import parsed_silver, silver_rows
-from brewline.plans import jobs, upserts
+from brewline.plans import jobs, loads, upserts
 from brewline.schemas import (
     CUBE_DIMS,
     ENVELOPE_SCHEMA,
@@ -104,6 +104,38 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(counts, "layer string, rows bigint")
 
 
+# ---------------------------------------------------------------- scheduled loads
+
+
+def landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze envelopes with the time of the load that brought them."""
+    pin_utc(spark)
+    return spark.read.schema(loads.LANDED_SCHEMA).parquet(table_path(data_dir, "landed_envelopes"))
+
+
+def scheduled_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed load appended to silver in turn, with what became of its rows."""
+    root = workspace(spark, "scheduled_loads")
+    loads.append_loads(spark, landed(spark, data_dir), root)
+    return loads.load_report(spark, root)
+
+
+def silver_gap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries that scheduled loads skipped because they landed late, appended to silver; gold counts them too."""
+    root = workspace(spark, "gap_repair")
+    loads.run_scheduled(spark, landed(spark, data_dir), root)
+    late = loads.repair_gaps(spark, landed(spark, data_dir), root)
+    loads.publish(spark, root)
+    return late
+
+
+def scheduled_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Types and states by silver row count, as published after the latest load."""
+    root = workspace(spark, "scheduled_rankings")
+    loads.run_scheduled(spark, landed(spark, data_dir), root)
+    return loads.read_rankings(spark, root)
+
+
 # ---------------------------------------------------------------- cube reports
 
 

@@ -1,7 +1,7 @@
 """Readers and writers of the pipeline's layers.
 
 Bronze may be the landed Parquet table or JSON Lines files; silver is Parquet
-partitioned by state; gold is unpartitioned Parquet replaced on each run.
+partitioned by state; gold is unpartitioned Parquet, a new version on each run.
 Readers always pass a schema, so partition values such as ``01`` stay text.
 """
 
@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 
 from brewline.schemas import ENVELOPE_SCHEMA, GOLD_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
+from brewline.sources.commits import CommittedTable
 
 log = logging.getLogger("brewline")
 
@@ -97,28 +98,25 @@ def silver_or_empty(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_gold(df: DataFrame, path: str) -> None:
-    """Replace the unpartitioned gold table."""
-    df.write.mode("overwrite").parquet(path)
+    """Replace the unpartitioned gold table.
 
-
-def try_read_gold(spark: SparkSession, path: str) -> DataFrame | None:
-    """Gold at ``path``, or None when no gold table was ever written there."""
-    try:
-        df = read_gold(spark, path)
-        df.schema
-        return df
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
+    The new version is written beside the old one, which readers see until the
+    new one is complete.
+    """
+    versions = CommittedTable(df.sparkSession, path)
+    last, batch = versions.last(), versions.new_batch()
+    df.write.parquet(versions.folder(batch))
+    versions.commit(last["seq"] + 1 if last else 0, batch)
 
 
 _GOLD_READ_SCHEMA = T.StructType(list(GOLD_SCHEMA.fields) + [T.StructField("position", T.IntegerType(), True)])
 
 
-def read_gold(spark: SparkSession, path: str) -> DataFrame:
-    """Read gold with its schema (``position`` included when present)."""
-    return spark.read.schema(_GOLD_READ_SCHEMA).parquet(path)
+def try_read_gold(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest version of gold at ``path``, or None when none was ever written there."""
+    versions = CommittedTable(spark, path)
+    last = versions.last()
+    return spark.read.schema(_GOLD_READ_SCHEMA).parquet(versions.folder(last["batch"])) if last else None
 
 
 def gold_or_empty(spark: SparkSession, path: str) -> DataFrame:

@@ -170,7 +170,7 @@ def test_scheduled_steps_from_the_command_line(spark, scratch):
     assert cli.main(["silver", "--bronze", bronze_dir, "--root", root, "--run-id", "1"], spark) == "ok"
     assert cli.main(["gold", "--root", root, "--run-id", "1"], spark) == "ok"
     assert cli.main(["silver", "--bronze", bronze_dir, "--root", root, "--run-id", "2"], spark) == "skipped"
-    gold = tables.read_gold(spark, f"{root}/gold")
+    gold = tables.try_read_gold(spark, f"{root}/gold")
     assert gold.where("gid = 3").first()["brewery_count"] == 7
 
 

@@ -18,6 +18,11 @@ CASES = [
     ("null", "malformed"),
     ('{"state": "Ohio"} junk', "malformed"),
     ('{"state": "Ohio"}{"state": "Ohio"}', "malformed"),
+    ('{"state": "A"},"x":1', "malformed"),
+    ('{"state": "A"},"p":{"state": "B"}', "malformed"),
+    ('{"state": "A"}],"p":[{"state": "B"}', "malformed"),
+    ('{"state": "A", "name": "}"}\n', "kept"),
+    ('{"state": "A", "more": {"k": {}}} ', "kept"),
     ("{'state': 'Ohio'}", "malformed"),
     ('{"state": "Ohio", "latitude": NaN}', "malformed"),
     ("<html>502 Bad Gateway</html>", "malformed"),
@@ -29,8 +34,9 @@ CASES = [
 
 def test_quality_outcomes(spark):
     df = spark.createDataFrame([(j,) for j, _ in CASES], "json_str string")
-    got = [r[0] for r in df.select(quality_outcome("json_str")).collect()]
-    assert got == [o for _, o in CASES]
+    outcomes = df.select(quality_outcome("json_str").alias("outcome"))
+    assert [r[0] for r in outcomes.collect()] == [o for _, o in CASES]
+    assert outcomes._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
 
 
 def test_parse_keeps_text_and_renders_other_json(spark):
