@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewline.operators.fetch_log import cumulative_series
+from brewline.operators.sequences import day_bucket, with_least_ahead
 
 TRY_KEY = ["run_id", "stage", "try_number"]
 
@@ -163,3 +164,29 @@ SELECT stage, date_trunc('hour', started_at) AS hour_start, CAST(count(*) AS BIG
        CAST(count(DISTINCT run_id) AS BIGINT) AS failed_runs
 FROM t WHERE status = 'failed' GROUP BY stage, date_trunc('hour', started_at)
 """
+
+
+def gold_publish_delay(runs: DataFrame) -> DataFrame:
+    """Per silver try that wrote rows: when a gold run published them, and how long they waited.
+
+    That is the gold run which ended first among all that began after the
+    silver try had ended; runs may overlap. Both kinds of try stand in one
+    sequence ordered by time, in which the least end ahead is carried back, so
+    no two tries are joined.
+    """
+    done = runs.distinct().where("status = 'ok' AND ended_at IS NOT NULL")
+    silver = done.where("stage = 'silver' AND rows_out > 0").withColumns({"at": F.col("ended_at"), "published": F.lit(None).cast("timestamp")})
+    gold = done.where("stage = 'gold'").withColumns({"at": F.col("started_at"), "published": F.col("ended_at")})
+    is_gold = F.col("stage") == "gold"
+    tries = silver.unionByName(gold).withColumn("is_gold", is_gold)  # of equal times, the silver try stands first
+    seen = with_least_ahead(tries, [], ["at", "is_gold"], F.col("published"), "published_at", day_bucket("at")).where(~F.col("is_gold"))
+    waited = (F.unix_micros("published_at") - F.unix_micros("ended_at")) / 1e6
+    return seen.select("run_id", "try_number", F.col("ended_at").alias("silver_ended_at"), "published_at", waited.alias("delay_s"))
+
+
+GOLD_PUBLISH_DELAY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM stage_runs WHERE status = 'ok' AND ended_at IS NOT NULL),
+s AS (SELECT run_id, try_number, ended_at AS silver_ended_at FROM r WHERE stage = 'silver' AND rows_out > 0),
+p AS (SELECT s.*, (SELECT min(ended_at) FROM r WHERE stage = 'gold' AND started_at >= s.silver_ended_at) AS published_at FROM s)
+SELECT *, (epoch_us(published_at) - epoch_us(silver_ended_at)) / 1e6 AS delay_s FROM p
+"""

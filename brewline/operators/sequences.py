@@ -114,6 +114,17 @@ def with_next(
     return d.drop("_seq_rn", "_seq_carry", _B)
 
 
+def with_least_ahead(df: DataFrame, keys: list[str], order: list[str], value: Column, name: str, bucket: Column) -> DataFrame:
+    """Add ``name``: the least non-NULL ``value`` on this or any later row of the same key."""
+    d = df.withColumn(_B, bucket).withColumn("_seq_val", value)
+    ahead = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    d = d.withColumn("_seq_within", F.min("_seq_val").over(ahead))
+    later = Window.partitionBy(*keys).orderBy(_B).rowsBetween(1, Window.unboundedFollowing)
+    carry = d.groupBy(*keys, _B).agg(F.min("_seq_val").alias("_seq_least")).select(*keys, _B, F.min("_seq_least").over(later).alias("_seq_carry"))
+    d = _attach(d, carry, keys).withColumn(name, F.least("_seq_within", "_seq_carry"))
+    return d.drop("_seq_val", "_seq_within", "_seq_carry", _B)
+
+
 def in_reach(df: DataFrame, at: str, reach: int) -> DataFrame:
     """Put each row in its time bucket (``own`` true) and, as context, in the next one.
 

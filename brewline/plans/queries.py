@@ -17,11 +17,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brewline.functions import cleaning
 from brewline.functions.payload import parse_payload
 from brewline.operators import cube as cube_ops
-from brewline.operators import fetch_log, imputation, listings, matching, quality, reports, run_log, snapshots, topic
+from brewline.operators import fetch_log, imputation, listings, matching, nearest, quality, reports, run_log, snapshots, topic
 from brewline.operators.curation import parsed_silver, silver_rows
-from brewline.plans import jobs, loads, upserts
+from brewline.plans import flow, jobs, loads, upserts
 from brewline.schemas import (
     CUBE_DIMS,
     ENVELOPE_SCHEMA,
@@ -642,6 +643,34 @@ def page_stream_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.read_published(spark, f"{root}/topic")
 
 
+def producer_loop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The producer's log after it has gone through all recorded requests and published their records."""
+    root = workspace(spark, "producer_loop")
+    flow.produce(streams.read_stream(spark, stream_path(data_dir, "directory_requests"), paged.REQUEST_SCHEMA), root)
+    return flow.read_fetch_log(spark, root)
+
+
+def directory_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page responses published, landed, curated and counted, one stage after the other; returns gold."""
+    root = workspace(spark, "directory_to_gold")
+    flow.produce(streams.read_stream(spark, stream_path(data_dir, "page_responses"), PAGE_RESPONSE_SCHEMA), root)
+    flow.land(spark, root)
+    flow.curate(spark, root)
+    return flow.publish(spark, root)
+
+
+def gold_publish_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the rows of each silver run waited until a gold run published them."""
+    return run_log.gold_publish_delay(stage_runs(spark, data_dir))
+
+
+def nearest_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest other listing of each listing with valid coordinates, and its distance."""
+    latest = listings.latest_per_id(silver(spark, data_dir))
+    coordinates = [cleaning.coordinate(c, bounds).alias(c) for c, bounds in (("longitude", cleaning.LONGITUDE_RANGE), ("latitude", cleaning.LATITUDE_RANGE))]
+    return nearest.nearest_listings(latest.select("id", *coordinates))
+
+
 def type_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted brewery type for listings without one, plus held-out checks."""
     latest = reports.latest_standardized(standardize_listings(spark, data_dir))
