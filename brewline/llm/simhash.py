@@ -18,7 +18,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewline.llm.frames import stored
@@ -31,7 +31,7 @@ NEAR_BITS = 4
 #: First bit and size of each segment.
 SEGMENTS = ((0, 21), (21, 21), (42, 22))
 #: Fingerprints that share an index entry are compared in pairs up to this many.
-CROWD = 1000
+CROWD = 200
 
 _BLOCK = 1 << 14
 
@@ -77,6 +77,16 @@ def _entries():
     return F.array(*out)
 
 
+def _first_shared(apart: Column, bit: Column) -> Column:
+    """True for the entry without ``bit`` if it is the first that two fingerprints share, given the bits in which they differ."""
+    first, unshared = F.lit(False), F.lit(True)
+    for start, size in SEGMENTS:
+        part = apart.bitwiseAND(F.lit(_signed((1 << size) - 1 << start)))
+        first = first | (unshared & bit.between(start, start + size - 1) & ((part != 0) | (bit == start)))
+        unshared = unshared & (F.bit_count(part) > 1)
+    return first
+
+
 def _common_points(prints: DataFrame) -> DataFrame:
     """Links (a, b) that connect all fingerprints with a value within half of ``NEAR_BITS`` in common."""
     masks = [sum(1 << b for b in bits) for n in range(NEAR_BITS // 2 + 1) for bits in combinations(range(64), n)]
@@ -92,7 +102,8 @@ def links(prints: DataFrame, crowd: int = CROWD) -> DataFrame:
     shared = stored(entries.withColumn("n", F.count("*").over(Window.partitionBy("entry"))).where("n > 1"), "simhash_entries")
     few = shared.where(F.col("n") <= crowd)
     one, two = few.select("entry", F.col("print").alias("a")), few.select("entry", F.col("print").alias("b"))
-    near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= NEAR_BITS
+    apart = F.col("a").bitwiseXOR(F.col("b"))
+    near = (F.bit_count(apart) <= NEAR_BITS) & _first_shared(apart, F.shiftright(one["entry"], 32))
     pairs = one.join(two, (one["entry"] == two["entry"]) & (F.col("a") < F.col("b")) & near).select("a", "b")
     return pairs.union(_common_points(shared.where(F.col("n") > crowd).select("print").distinct()))
 
