@@ -1,8 +1,9 @@
 """Group the spellings of a word: each rare word leads to the frequent word that is one letter away.
 
-One edit leaves one of a word's two halves whole. So each word is indexed by
-its halves, and looked up by the pieces of other words that stand at the same
-place or one letter on. What shares a piece is compared letter by letter.
+One edit leaves one of a word's two halves whole, and half of the other one.
+So each word is indexed by either half with half of the rest, since very many
+words may share a half alone. It is looked up by the letters of other words that
+stand at the same places, or one place on. Words that meet are compared in full.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewline.llm.frames import stored
@@ -57,20 +58,19 @@ def near_words(counted: DataFrame) -> DataFrame:
     """
     size = F.length("word")
 
-    def piece(length, part: int, moved: int = 0):
-        """Half of a word of ``length`` letters, as it stands in ``word``, ``moved`` letters on."""
-        half = F.floor(length / 2).cast("int")
-        text = F.substring("word", F.lit(1 + moved), half) if part == 0 else F.substring("word", half + 1 + moved, length - half)
-        return F.struct(length.alias("size"), F.lit(part).alias("part"), text.alias("text"))
+    def chunks(length: Column, more: int) -> Column:
+        """Each half of a word of ``length`` letters with half of the rest, as they stand in ``word`` if that has ``more`` letters in between."""
+        ends = [F.floor(length * k / 4).cast("int") for k in range(5)]
+        left_out = zip(ends, ends[1:])
+        return F.array(*[
+            F.xxhash64(length, F.lit(k), F.substring("word", F.lit(1), low), F.substring("word", high + 1 + more, length))
+            for k, (low, high) in enumerate(left_out)])
 
-    halves = counted.select(F.col("word").alias("a"), F.col("n").alias("n_a"), F.explode(F.array(piece(size, 0), piece(size, 1))).alias("piece"))
-    # as long: both halves in place; one letter longer: the second half may also stand one letter on
-    moved = F.array(piece(size, 0), piece(size, 1), piece(size - 1, 0), piece(size - 1, 1, 1))
-    pieces = counted.select(F.col("word").alias("b"), F.col("n").alias("n_b"), F.explode(moved).alias("piece"))
+    halves = counted.select(F.col("word").alias("a"), F.col("n").alias("n_a"), F.explode(chunks(size, 0)).alias("chunk"))
+    grams = counted.select(F.col("word").alias("b"), F.col("n").alias("n_b"), F.explode(F.concat(chunks(size, 0), chunks(size - 1, 1))).alias("gram"))
     ordered = (F.length("a") < F.length("b")) | (F.col("a") < F.col("b"))
-    start = F.substring("a", F.lit(1), F.floor(F.length("a") / 2).cast("int"))
-    once = (halves["piece.part"] == 0) | ~F.startswith(F.col("b"), start)  # a pair that shares both pieces counts by the first
-    return halves.join(pieces, (halves["piece"] == pieces["piece"]) & ordered & once & (F.levenshtein("a", "b", 1) == 1)).select("a", "n_a", "b", "n_b")
+    near = halves.join(grams, (F.col("chunk") == F.col("gram")) & ordered & (F.levenshtein("a", "b", 1) == 1))
+    return near.select("a", "n_a", "b", "n_b").distinct()
 
 
 def _roots(forms: DataFrame) -> DataFrame:
