@@ -141,8 +141,8 @@ def type_transitions(silver: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("changes"), F.count_distinct("id").alias("listings"))
 
 
-def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of silver rows into a current-state table keyed by id.
+def merge_latest(current: DataFrame | None, batch: DataFrame | None, keys: tuple[str, ...] = ("id",)) -> DataFrame:
+    """Merge a batch of silver rows and rows merged before into one row per id (or other ``keys``).
 
     A stored row is replaced only by a later delivery (stamp, then the tie
     fields), so late rows never overwrite newer state; first and last seen
@@ -150,31 +150,23 @@ def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     one grouped pass (one shuffle, combined map-side). The merge is
     associative, so daily batches merged in any grouping give the same table.
     """
-    rows = batch.where(F.col("id").isNotNull())
-    incoming = rows.select(
-        "id",
-        F.struct(*[F.col(f) for f in TIE_FIELDS], "ts_ingestion").alias("latest"),
-        F.col("ts_ingestion").alias("first_seen"),
-        F.col("ts_ingestion").alias("last_seen"),
-        F.lit(1).cast("bigint").alias("deliveries"),
-    )
+    parts = []
+    if batch is not None:
+        stamp = F.col("ts_ingestion")
+        parts.append(batch.where(F.col("id").isNotNull()).select(
+            *keys, F.struct(*TIE_FIELDS, "ts_ingestion").alias("latest"), stamp.alias("first_seen"), stamp.alias("last_seen"), F.lit(1).cast("bigint").alias("deliveries")))
     if current is not None:
-        stored = current.select(
-            "id",
-            F.struct(*[F.col(f) for f in TIE_FIELDS], F.col("last_seen").alias("ts_ingestion")).alias("latest"),
-            "first_seen",
-            "last_seen",
-            "deliveries",
-        )
-        incoming = incoming.unionByName(stored)
+        latest = F.struct(*TIE_FIELDS, F.col("last_seen").alias("ts_ingestion"))
+        parts.append(current.select(*keys, latest.alias("latest"), "first_seen", "last_seen", "deliveries"))
+    incoming = parts[0].unionByName(parts[1]) if len(parts) == 2 else parts[0]
     key = F.struct(F.col("latest.ts_ingestion"), *[F.col("latest")[f] for f in TIE_FIELDS])
-    merged = incoming.groupBy("id").agg(
+    merged = incoming.groupBy(*keys).agg(
         F.max_by("latest", key).alias("latest"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         F.sum("deliveries").cast("bigint").alias("deliveries"),
     )
-    return merged.select("id", *[F.col("latest")[f].alias(f) for f in TIE_FIELDS], "first_seen", "last_seen", "deliveries")
+    return merged.select(*keys, *[F.col("latest")[f].alias(f) for f in TIE_FIELDS], "first_seen", "last_seen", "deliveries")
 
 
 FIRST_LAST_SEEN_SQL = f"""

@@ -4,7 +4,7 @@ Places are points on a unit sphere in space, so the date line and the poles need
 no care: the shorter the straight line between two points, the shorter the way
 on the ground. Space is cut into cubes, and a place is compared with those in its
 own cube and the 26 around it. An answer not longer than a cube's side is final.
-Places without one go on to cubes four times as wide. They lie apart from all
+Places without one go on to cubes eight times as wide. They lie apart from all
 others, so few of them meet in a cube, whatever its number of other places.
 """
 
@@ -20,8 +20,8 @@ from brewline.session import checkpoint_root
 
 EARTH_KM = 6371.0
 #: Side of the first cubes; few venues share so small a spot at different coordinates.
-FINEST_KM = 0.01
-WIDEN = 4
+FINEST_KM = 0.1
+WIDEN = 8
 
 _AXES = ("x", "y", "z")
 

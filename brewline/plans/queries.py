@@ -530,9 +530,10 @@ def bronze_to_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_listings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current-state table of listings, merged from one daily batch at a time."""
+    """Current-state table of listings, merged from the changes of each day."""
     path = workspace(spark, "current_listings")
-    return upserts.upsert_daily(spark, silver(spark, data_dir), path)
+    upserts.upsert_days(spark, silver(spark, data_dir), path)
+    return upserts.current_listings(spark, path)
 
 
 # ---------------------------------------------------------------- streams
