@@ -41,10 +41,14 @@ def latest_per_id(silver: DataFrame, extra: dict[str, Column] | None = None) ->
 
 
 def dedupe_latest(silver: DataFrame) -> DataFrame:
-    """Latest delivery per id; rows with a NULL id are all kept."""
-    cols = [*PAYLOAD_FIELDS, "ts_ingestion"]
-    nulls = silver.where(F.col("id").isNull()).select(*cols)
-    return latest_per_id(silver).select(*cols).unionByName(nulls)
+    """Latest delivery per id; rows with a NULL id are all kept.
+
+    Those rows get a number of their own to be grouped by, so silver is read once.
+    """
+    own = F.when(F.col("id").isNull(), F.monotonically_increasing_id())
+    latest = F.max_by(F.struct(*TIE_FIELDS, "ts_ingestion"), latest_key()).alias("_latest")
+    out = silver.withColumn("_own", own).groupBy("id", "_own").agg(latest)
+    return out.select("id", "_latest.*").select(*PAYLOAD_FIELDS, "ts_ingestion")
 
 
 def deduped_cube(silver: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ and publishes gold with them; ``repair`` does the same for their late rows.
 ``produce`` asks a live directory for new pages and publishes their records,
 ``land`` brings them to bronze, ``curate`` to silver, and ``publish`` recounts
 gold. Each does what has come up since it last ran, or goes on for ever with
-``--follow``. The exit code is non-zero when a step fails.
+``--follow``. With ``--brokers``, ``produce`` and ``land`` use a Kafka topic
+(Spark's Kafka connector is needed), else files below the root folder. The exit code is non-zero when a step fails.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--root", required=True, help="folder holding silver, gold, rankings and the run log")
     p.add_argument("--bronze", help=f"bronze folder (needed by {', '.join(FROM_BRONZE)})")
     p.add_argument("--url", help="address of a directory page, with {page} and {per_page} (needed by produce)")
+    p.add_argument("--brokers", help="Kafka brokers, host:port separated by commas")
     p.add_argument("--follow", action="store_true", help="keep a stage running")
     p.add_argument("--bronze-format", default="json", choices=["json", "parquet"])
     p.add_argument("--run-id", type=int, default=0)
@@ -75,13 +77,16 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> st
 
 
 def _run_stage(spark: SparkSession, args: argparse.Namespace) -> str:
+    kafka = {"kafka.bootstrap.servers": args.brokers} if args.brokers else None
     if args.step == "produce":
         spark.dataSource.register(paged.DirectoryRequestSource)
-        flow.produce(spark.readStream.format("directory_requests").option("url", args.url).load(), args.root, not args.follow)
-    elif args.step == "publish":
-        flow.publish(spark, args.root)
+        flow.produce(spark.readStream.format("directory_requests").option("url", args.url).load(), args.root, not args.follow, kafka)
+    elif args.step == "land":
+        flow.land(spark, args.root, not args.follow, kafka)
+    elif args.step == "curate":
+        flow.curate(spark, args.root, not args.follow)
     else:
-        {"land": flow.land, "curate": flow.curate}[args.step](spark, args.root, not args.follow)
+        flow.publish(spark, args.root)
     return "ok"
 
 

@@ -27,7 +27,7 @@ def test_cursor_is_pushed_to_the_scan(spark, sf001):
 
 
 def test_payload_is_parsed_once(spark, sf001):
-    for name in ("silver", "standardize_listings", "standardized_cube", "geo_grid_counts", "redelivery_report"):
+    for name in ("silver", "standardize_listings", "standardized_cube", "geo_grid_counts", "redelivery_report", "dedupe_latest"):
         assert _plan(getattr(q, name)(spark, sf001)).count("from_json(") == 1, name
     # the daily counts behind the cube history are checkpointed after one parse
     assert _plan(q.gold_history(spark, sf001)).count("from_json(") == 0
