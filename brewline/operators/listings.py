@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brewline.functions import cleaning
 from brewline.operators import cube as cube_ops
 from brewline.operators.curation import SILVER_ROWS_SQL
 from brewline.operators.sequences import day_bucket, with_next, with_previous
@@ -294,3 +295,54 @@ SELECT date_trunc('month', changed_at)::DATE AS month, old_value AS from_type, n
        CAST(count(*) AS BIGINT) AS changes, CAST(count(DISTINCT id) AS BIGINT) AS listings
 FROM ({LISTING_CHANGE_LOG_SQL}) WHERE field = 'brewery_type' GROUP BY 1, 2, 3
 """
+
+
+def relocations(silver: DataFrame) -> DataFrame:
+    """Per month and pair of states: how often listings moved from one to the other, and how many listings did.
+
+    A new spelling of a state is no move; blank states are passed over.
+    """
+    placed = silver.select("id", "ts_ingestion", cleaning.normal_form("state").alias("state")).where((F.col("state") != "") & F.col("id").isNotNull()).distinct()
+    followed = with_previous(placed, ["id"], ["ts_ingestion", "state"], ["state"], day_bucket("ts_ingestion"))
+    moved = followed.where("prev_state != state")
+    month = F.trunc(F.to_date("ts_ingestion"), "month").alias("month")
+    return moved.groupBy(month, F.col("prev_state").alias("from_state"), F.col("state").alias("to_state")).agg(
+        F.count("*").alias("moves"), F.count_distinct("id").alias("listings"))
+
+
+LANDED_ROWS_SQL = SILVER_ROWS_SQL.replace("FROM listing_envelopes", "FROM landed_envelopes")
+
+_NORMAL_STATE_SQL = "lower(trim(regexp_replace(state, '\\s+', ' ', 'g')))"
+
+RELOCATIONS_SQL = f"""
+WITH s AS (SELECT DISTINCT id, ts_ingestion, {_NORMAL_STATE_SQL} AS state FROM ({LANDED_ROWS_SQL}) WHERE id IS NOT NULL),
+m AS (SELECT *, lag(state) OVER (PARTITION BY id ORDER BY ts_ingestion, state) AS before FROM s WHERE state <> '')
+SELECT CAST(date_trunc('month', ts_ingestion) AS DATE) AS month, before AS from_state, state AS to_state,
+       CAST(count(*) AS BIGINT) AS moves, CAST(count(DISTINCT id) AS BIGINT) AS listings
+FROM m WHERE before <> state GROUP BY ALL
+"""
+
+
+def host_conflicts(latest: DataFrame) -> DataFrame:
+    """Website hosts that listings in several states share: a ``chain`` if all names begin alike, else a ``conflict``.
+
+    ``latest`` has one row per listing with name, state and website_url.
+    """
+    word = F.lower(F.regexp_extract("name", r"([\p{L}\p{N}]+)", 1))
+    rows = latest.select(cleaning.website_host("website_url").alias("host"), cleaning.normal_form("state").alias("state"), F.coalesce(word, F.lit("")).alias("word"))
+    shared = rows.where("host IS NOT NULL AND state != ''").groupBy("host").agg(
+        F.count("*").alias("listings"), F.count_distinct("state").alias("states"), F.min("word").alias("first"), F.max("word").alias("last"))
+    alike = (F.col("first") == F.col("last")) & (F.col("first") != "")
+    return shared.where("states > 1").select("host", "listings", "states", F.when(alike, "chain").otherwise("conflict").alias("verdict"))
+
+
+HOST_CONFLICTS_SQL = f"""
+WITH r AS ({LANDED_ROWS_SQL}),
+l AS (SELECT id, arg_max((name, state, website_url), (ts_ingestion, {", ".join(TIE_FIELDS)})) AS v FROM r WHERE id IS NOT NULL GROUP BY id),
+h AS (SELECT regexp_replace(lower(trim(v[3])), '^[a-z][a-z0-9+.-]*://', '') AS u, v[1] AS name, v[2] AS state FROM l),
+k AS (SELECT regexp_replace(regexp_replace(regexp_replace(regexp_replace(u, '[/?#].*$', ''), '^.*@', ''), ':[0-9]*$', ''), '^www\\.', '') AS host,
+             {_NORMAL_STATE_SQL} AS state, lower(regexp_extract(coalesce(name, ''), '[\\p{{L}}\\p{{N}}]+')) AS word FROM h)
+SELECT host, CAST(count(*) AS BIGINT) AS listings, CAST(count(DISTINCT state) AS BIGINT) AS states,
+       CASE WHEN min(word) = max(word) AND min(word) <> '' THEN 'chain' ELSE 'conflict' END AS verdict
+FROM k WHERE host <> '' AND state <> '' GROUP BY host HAVING count(DISTINCT state) > 1
+"""

@@ -660,6 +660,22 @@ def directory_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow.publish(spark, root)
 
 
+def page_size_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot and page: records returned against the page size asked for."""
+    pin_utc(spark)
+    return snapshots.page_size_drift(spark.read.schema(paged.REQUEST_SCHEMA).parquet(table_path(data_dir, "directory_requests")))
+
+
+def listing_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings that moved from one state to another, per month."""
+    return listings.relocations(parsed_silver(landed(spark, data_dir), ("id", "state")))
+
+
+def website_host_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Website hosts shared by listings in different states."""
+    return listings.host_conflicts(listings.latest_per_id(parsed_silver(landed(spark, data_dir))))
+
+
 def gold_publish_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long the rows of each silver run waited until a gold run published them."""
     return run_log.gold_publish_delay(stage_runs(spark, data_dir))
