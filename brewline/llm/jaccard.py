@@ -5,8 +5,9 @@ similar enough. The shingle domain is cut into more parts than that, so two
 similar sets agree on a whole part, and one signature per part finds them
 (Arasu, Ganti, Kaushik, "Efficient Exact Set-Similarity Joins"). Sets that
 share a signature are then compared in full. Where many share one, a first
-pass links most of them through few comparisons; a second pass finds all other
-links between groups by the rarest shingles of their sets.
+pass links most of them through few comparisons. Similar sets share several
+signatures, so only sets with that many crowded ones can lack a link; a second
+pass finds all links between those by their rarest shingles.
 """
 
 from __future__ import annotations
@@ -84,39 +85,65 @@ def sketches(row: np.ndarray, code: np.ndarray, texts: int) -> np.ndarray:
     return out[::2] << 4 | out[1::2]
 
 
+def _occupied(row: np.ndarray, code: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First shingle of each part that is not empty, and the part of every shingle, given the number of parts for each text."""
+    part = ((code >> np.uint64(32)) * parts[row].astype(np.uint64)) >> np.uint64(32)  # rises with the code, so a part's shingles stand together
+    if not len(row):
+        return np.zeros(0, np.int64), part
+    return np.flatnonzero(np.concatenate(([True], (row[1:] != row[:-1]) | (part[1:] != part[:-1])))), part
+
+
 def signatures(row: np.ndarray, code: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(text, signature) pairs: similar sets share at least one.
 
-    A set takes part in the search of its own band and of the next one. Parts
-    that are empty in a set have no signature, unless the set has so many of
-    them that its agreement with another set could lie in empty parts only.
+    A set takes part in the search of its own band and of the next one; the
+    last bit of a signature tells which. Parts that are empty in a set have no
+    signature, unless the set has so many of them that its agreement with
+    another set could lie in empty parts only.
     """
     tops = size_bands(int(size.max(initial=0)))
-    band, texts, found = np.searchsorted(tops, size), [], []
+    bound, texts, found = difference_bound(tops), [], []
     for ahead in (0, 1):
-        search = (band + ahead)[row]
-        parts = parts_of(difference_bound(tops))[search].astype(np.uint64)
-        part = ((code >> np.uint64(32)) * parts) >> np.uint64(32)  # rises with the code, so a part's shingles stand together
-        begin = np.flatnonzero(np.concatenate(([True], (row[1:] != row[:-1]) | (part[1:] != part[:-1])))) if len(row) else np.zeros(0, np.int64)
+        search = np.searchsorted(tops, size) + ahead
+        every, odd = parts_of(bound)[search], (search & 1).astype(np.uint64)
+        begin, part = _occupied(row, code, every)
         if len(begin):
+            text = row[begin]
             total = np.add.reduceat(mix(code), begin)
-            texts.append(row[begin])
-            found.append(mix(total ^ mix(search[begin].astype(np.uint64) << np.uint64(32) | part[begin])))
+            texts.append(text)
+            found.append(mix(total ^ mix(search[text].astype(np.uint64) << np.uint64(32) | part[begin])) >> np.uint64(1) << np.uint64(1) | odd[text])
         used = np.bincount(row[begin], minlength=len(size))
-        every = parts_of(difference_bound(tops))[band + ahead]
-        for i in np.flatnonzero((size > 0) & (every - used >= every - difference_bound(tops)[band + ahead])):
+        for i in np.flatnonzero((size > 0) & (used <= bound[search])):
             present = part[begin[row[begin] == i]]
             empty = np.setdiff1d(np.arange(every[i], dtype=np.uint64), present)
             texts.append(np.full(len(empty), i))
-            found.append(mix(mix(np.uint64(band[i] + ahead) << np.uint64(32) | empty) + np.uint64(1)))
+            found.append(mix(mix(np.uint64(search[i]) << np.uint64(32) | empty) + np.uint64(1)) >> np.uint64(1) << np.uint64(1) | odd[i])
     return (np.concatenate(texts), np.concatenate(found)) if texts else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
 
 
+def shared_signatures(row: np.ndarray, code: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Fewest signatures that a set shares with any similar one: per text, in the search of the even and of the odd band.
+
+    Each part in which two sets differ takes one shingle that only one of them has.
+    """
+    tops = size_bands(int(size.max(initial=0)))
+    least, each = np.ones((len(size), 2), np.int64), np.arange(len(size))
+    for ahead in (0, 1):
+        search = np.searchsorted(tops, size) + ahead
+        used = np.bincount(row[_occupied(row, code, parts_of(difference_bound(tops))[search])[0]], minlength=len(size))
+        differ = (size + np.minimum(tops[search], size * 100 // PERCENT)) * (100 - PERCENT) // (100 + PERCENT)
+        least[each, search & 1] = np.maximum(1, used - differ)
+    return least
+
+
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_parts(batches):
         row, code, size = shingle_sets(batch, 1)
         sketch = pa.FixedSizeBinaryArray.from_buffers(pa.binary(RANGES // 2), len(size), [None, pa.py_buffer(sketches(row, code, len(size)))]).cast(pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(size), pa.array(set_prints(row, code, size)), sketch], names=["id", "size", "print", "sketch"])
+        even, odd = shared_signatures(row, code, size).T
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(size), pa.array(set_prints(row, code, size)), sketch, pa.array(even), pa.array(odd)],
+            names=["id", "size", "print", "sketch", "even", "odd"])
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,8 +156,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of sets with one signature, from rows in order: each set with the first one and with the one before it.
 
-    ``crowded`` marks the pairs from the third set on. They connect all sets of
-    their signature, some of which have not met each other.
+    Pairs from the third set on carry the signature. They name all of its sets,
+    some of which have not met each other if there are more than three.
     """
     last = head = before = None
     for batch in batches:
@@ -145,11 +172,13 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if last is not None:
             first[signature == last] = head
         other = np.flatnonzero(~new & (np.concatenate(([code[0]], code[:-1])) != code))
-        crowded = code[other - 1] != first[other]
-        pairs = np.concatenate((np.stack([first[other], code[other], crowded], 1), np.stack([code[other - 1], code[other], crowded], 1)))
-        pairs = np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
+        third = code[other - 1] != first[other]
+        again = other[third]
+        a, b = np.concatenate((first[other], code[again - 1])), np.concatenate((code[other], code[again]))
+        alone = np.concatenate((~third, np.zeros(len(again), bool)))
         last, head, before = signature[-1], first[-1], code[-1]
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(pairs[:, 2] > 0)], names=["a", "b", "crowded"])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(a), pa.array(b), pa.array(signature[np.concatenate((other, again))], mask=alone)], names=["a", "b", "signature"])
 
 
 def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,24 +276,36 @@ def _links_between(texts: DataFrame, classes: DataFrame, opened: DataFrame) -> D
     return _similar(stored(_likely(pairs, classes), "open_candidates"), listed)
 
 
+def _unsettled(met: DataFrame, classes: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of ``groups`` that may lack a link: all signatures they are sure to share with a similar set may be crowded.
+
+    A signature is crowded if more than three sets in several components have it.
+    """
+    pairs = met.where("signature IS NOT NULL")
+    for side in ("a", "b"):
+        pairs = pairs.join(groups.select(F.col("print").alias(side), F.col("component").alias(f"in_{side}")), side)
+    pairs = stored(pairs, "crowded_pairs")
+    crowded = pairs.groupBy("signature").agg(F.count("*").alias("pairs"), F.min(F.least("in_a", "in_b")).alias("low"), F.max(F.greatest("in_a", "in_b")).alias("high"))
+    holders = pairs.join(crowded.where("pairs > 2 AND low < high"), "signature", "left_semi").select("signature", F.explode(F.array("a", "b")).alias("print")).distinct()
+    odd = F.col("signature").bitwiseAND(1) == 1
+    held = holders.groupBy("print").agg(F.count_if(~odd).alias("even_held"), F.count_if(odd).alias("odd_held"))
+    return groups.join(held.join(classes, "print").where("even_held >= even OR odd_held >= odd").select("print"), "print", "left_semi")
+
+
 def similar_groups(texts: DataFrame, classes: DataFrame) -> DataFrame:
     """(print, component) of each set: the sets it can reach through similar ones have the same component.
 
     Many sets may share a signature. There each is compared with the first and
-    with its neighbour. Components that still share a signature after that are
-    searched for all similar pairs between them.
+    with its neighbour. Sets that may lack a link after that are searched for
+    all similar pairs between their components.
     """
     signed = texts.mapInArrow(_sign, "signature long, print long").repartition("signature").sortWithinPartitions("signature", "print")
-    met = stored(signed.mapInArrow(_meet, "a long, b long, crowded boolean").groupBy("a", "b").agg(F.max("crowded").alias("crowded")), "signature_pairs")
-    pairs = stored(_likely(met, classes), "similar_candidates")
+    met = stored(signed.mapInArrow(_meet, "a long, b long, signature long"), "signature_pairs")
+    pairs = stored(_likely(met.select("a", "b").distinct(), classes), "similar_candidates")
     sets = stored(_read_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("print"))), "candidate_sets")
     groups = stored(_groups(classes, _similar(pairs, sets)), "similar_groups")
 
-    apart = met.where("crowded")
-    for side in ("a", "b"):
-        apart = apart.join(groups.select(F.col("print").alias(side), F.col("component").alias(f"in_{side}")), side)
-    apart = apart.where("in_a != in_b").select(F.explode(F.array("in_a", "in_b")).alias("component")).distinct()
-    opened = stored(groups.join(apart, "component", "left_semi").select("print", "size", "component"), "open_groups")
+    opened = stored(_unsettled(met, classes, groups).select("print", "size", "component"), "open_sets_of_groups")
     links = _links_between(texts, classes, opened)
     for side in ("a", "b"):
         links = links.join(opened.select(F.col("print").alias(side), F.col("component").alias(f"in_{side}")), side)
@@ -281,8 +322,8 @@ def find_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     text = F.coalesce(F.col(text_col), F.lit("")).alias("text")
-    measured = stored(docs.select(F.col(id_col).alias("id"), text).mapInArrow(_measure, f"id {id_type}, size long, print long, sketch binary"), "shingle_sets")
-    classes = measured.where("size > 0").groupBy("print").agg(F.min("id").alias("least"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
+    measured = stored(docs.select(F.col(id_col).alias("id"), text).mapInArrow(_measure, f"id {id_type}, size long, print long, sketch binary, even long, odd long"), "shingle_sets")
+    classes = measured.where("size > 0").groupBy("print").agg(F.min("id").alias("least"), F.first("size").alias("size"), *(F.first(c).alias(c) for c in ("sketch", "even", "odd")))
     group = classes.select("print", "least").join(similar_groups(docs.select(text), classes), "print")
     least = group.groupBy("component").agg(F.min("least").alias("component_id"))
     named = group.join(least, "component").select(F.col("print").alias("p"), "component_id")
