@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewline.functions.payload import is_object, parse_payload, utf8_text
@@ -101,10 +101,16 @@ def topic_resends(messages: DataFrame, window: dt.timedelta = RESEND_WINDOW) ->
     return d.select("partition", "offset", F.col("first.offset").alias("original_offset"), F.floor((F.col("at") - F.col("first.at")) / 1000).cast("bigint").alias("lag_ms"))
 
 
-def without_resends(messages: DataFrame) -> DataFrame:
-    """Every record that is not a re-send: partition, offset, key, value."""
-    resent = topic_resends(messages).select("partition", "offset")
-    return messages.join(resent, ["partition", "offset"], "left_anti").select("partition", "offset", "key", "value")
+def with_earliest(messages: DataFrame, content: list[str], among: dict[str, Column], window: dt.timedelta = RESEND_WINDOW) -> DataFrame:
+    """Add, for each name in ``among``, the least offset of a record with the same partition and content at most ``window`` before.
+
+    Only records that meet the condition of that name count. A record whose own
+    offset is greater than the earliest one is a re-send.
+    """
+    reach = window // dt.timedelta(microseconds=1)
+    near = Window.partitionBy("partition", *content, "bucket").orderBy("at").rangeBetween(-reach, 0)
+    placed = in_reach(messages.withColumn("at", F.unix_micros("timestamp")), "at", reach)
+    return placed.withColumns({name: F.min(F.when(where, F.col("offset"))).over(near) for name, where in among.items()}).where("own").drop("at", "bucket", "own")
 
 
 def keyed_messages(bronze: DataFrame) -> DataFrame:

@@ -607,7 +607,7 @@ def stream_topic_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     root = workspace(spark, "stream_topic_dedupe")
     msgs = streams.read_stream(spark, stream_path(data_dir, "listing_messages"), MESSAGE_SCHEMA)
     streams.run(streams.topic_dedupe_stream(msgs, f"{root}/messages", f"{root}/checkpoint"))
-    return topic.without_resends(streams.read_messages(spark, f"{root}/messages"))
+    return streams.read_messages(spark, f"{root}/messages")
 
 
 def stream_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
