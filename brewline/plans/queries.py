@@ -634,6 +634,11 @@ def duplicate_listing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.duplicate_listing_clusters(_latest(spark, data_dir))
 
 
+def venue_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One clean record per venue, merged from the listings that share a phone or website host."""
+    return matching.venue_master(_latest(spark, data_dir))
+
+
 def page_stream_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tail the recorded page responses as a stream and publish one keyed
     message per record of every successful page; each response adds one
@@ -676,6 +681,11 @@ def website_host_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.host_conflicts(listings.latest_per_id(parsed_silver(landed(spark, data_dir))))
 
 
+def load_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every load compared with the two weeks of loads before it."""
+    return loads.load_drift(landed(spark, data_dir))
+
+
 def gold_publish_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long the rows of each silver run waited until a gold run published them."""
     return run_log.gold_publish_delay(stage_runs(spark, data_dir))
