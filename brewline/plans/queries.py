@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from brewline.functions import cleaning
 from brewline.functions.payload import parse_payload
 from brewline.operators import cube as cube_ops
-from brewline.operators import fetch_log, imputation, listings, matching, nearest, quality, reports, run_log, snapshots, topic
+from brewline.operators import fetch_log, imputation, landing, listings, matching, nearest, quality, reports, run_log, snapshots, topic
 from brewline.operators.curation import parsed_silver, silver_rows
 from brewline.plans import flow, jobs, loads, upserts
 from brewline.schemas import (
@@ -426,6 +426,11 @@ def listing_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(data_dir, "listing_messages"))
 
 
+def landing_gap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic messages that never reached bronze, landed again."""
+    return landing.land_missed(spark, listing_messages(spark, data_dir), bronze(spark, data_dir), f"{workspace(spark, 'landing_gaps')}/landed")
+
+
 def message_decode_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition: messages that cannot be landed as text."""
     return topic.message_decode_failures(listing_messages(spark, data_dir))
